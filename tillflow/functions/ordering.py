@@ -19,11 +19,20 @@ from tillflow.session import shared_dir
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
-def seq_bucket_width(df: DataFrame, order: str, buckets: int) -> int:
-    """Width of ``order`` ranges that cut its span into about ``buckets`` pieces."""
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return 1
+def seq_bucket_width(df: DataFrame, keys: list[str], order: str, buckets: int, hot_rows: int) -> int | None:
+    """Bucket width for :func:`exclusive_running_sums`, or None when no key of ``df``
+    has more than ``hot_rows`` rows and one task per key is cheap enough.
+
+    The width cuts the span of ``order`` into about ``buckets`` ranges. One
+    small aggregate returns to the driver.
+    """
+    row = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+        .agg(F.max("_n").alias("n"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi"))
+        .first()
+    )
+    if row is None or row["n"] is None or row["n"] <= hot_rows:
+        return None
     return max(1, (row["hi"] - row["lo"]) // max(1, buckets) + 1)
 
 

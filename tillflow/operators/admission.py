@@ -27,10 +27,19 @@ The earliest undecided request always has ``best == worst``, so every round
 decides at least one request; in practice most are decided in the first.
 Each round is checkpointed to the shared folder, and only a row count
 returns to the driver.
+
+Near the point where a product runs out, decisions chain one after another
+and later rounds each settle only a few requests. Once the undecided claims
+number at most ``finish_below`` (an exact count), they are settled in one
+sequential pass inside a single Arrow-batched task; that task's input is
+bounded by the check, never by the data size.
 """
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +47,8 @@ from tillflow.functions.ordering import cut_lineage, exclusive_running_sums, seq
 
 CLAIM_COLUMNS = ["seq", "kind", "key", "capacity", "need", "use"]
 
+log = logging.getLogger(__name__)
+
 
 class AdmissionDidNotConverge(RuntimeError):
     """Raised instead of returning a partial answer when a round limit is hit."""
@@ -48,6 +59,8 @@ def admit(
     claims: DataFrame,
     *,
     buckets: int = 64,
+    hot_rows: int = 2_000_000,
+    finish_below: int = 100_000,
     max_rounds: int | None = None,
 ) -> DataFrame:
     """Return ``(seq, accepted)`` for every row of ``requests`` (column ``seq``).
@@ -63,7 +76,7 @@ def admit(
     undecided = cut_lineage(
         claims.join(contended, ["kind", "key"], "left_semi").withColumn("best", F.col("capacity"))
     )
-    width = seq_bucket_width(undecided, "seq", buckets)
+    width = seq_bucket_width(undecided, ["kind", "key"], "seq", buckets, hot_rows)
 
     contested_seqs = undecided.select("seq").distinct()
     free = requests.select("seq").join(contested_seqs, "seq", "left_anti").withColumn("accepted", F.lit(True))
@@ -71,7 +84,14 @@ def admit(
     decided: list[DataFrame] = [free]
     newly_accepted = None
     rounds = 0
-    while undecided.take(1):
+    started = time.monotonic()
+    while True:
+        remaining = undecided.count()
+        if remaining == 0:
+            break
+        if rounds > 0 and remaining <= finish_below:
+            decided.append(_settle_in_order(undecided, newly_accepted))
+            break
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise AdmissionDidNotConverge(f"admission still undecided after {max_rounds} rounds")
@@ -109,7 +129,61 @@ def admit(
             "seq", "kind", "key", "need", "use", "best"
         )
 
+    log.info("admission: %d rounds, %.1fs", rounds, time.monotonic() - started)
     result = decided[0]
     for part in decided[1:]:
         result = result.unionByName(part)
     return result
+
+
+_SETTLE_SCHEMA = "seq long, accepted boolean"
+
+
+def _settle_in_order(undecided: DataFrame, newly_accepted: DataFrame | None) -> DataFrame:
+    """Exact sequential decision of a size-checked remainder in one task."""
+    events = undecided.select("seq", "kind", "key", "need", "use", "best", F.lit(True).alias("_open"))
+    if newly_accepted is not None:
+        events = events.unionByName(
+            newly_accepted.select(
+                "seq", "kind", "key", F.lit(None).cast("long").alias("need"), "use",
+                F.lit(None).cast("long").alias("best"), F.lit(False).alias("_open"),
+            )
+        )
+
+    def settle(pdf):
+        # Open rows are undecided claims; closed rows are accepted use not yet
+        # folded into ``best``. Requests are decided one at a time by seq.
+        import numpy
+        import pandas
+
+        pdf = pdf.sort_values("seq", kind="stable")
+        seqs = pdf["seq"].to_numpy()
+        res, _ = pandas.factorize(pdf["kind"] + "\x1f" + pdf["key"])
+        need = pdf["need"].fillna(0).to_numpy(dtype="int64")
+        best = pdf["best"].fillna(0).to_numpy(dtype="int64")
+        use = pdf["use"].to_numpy(dtype="int64")
+        is_open = pdf["_open"].to_numpy()
+        used = numpy.zeros(len(_) if len(res) else 0, dtype="int64")
+        cuts = numpy.flatnonzero(numpy.diff(seqs)) + 1
+        starts = numpy.concatenate(([0], cuts)).tolist() if len(seqs) else []
+        ends = numpy.concatenate((cuts, [len(seqs)])).tolist() if len(seqs) else []
+        out_seq, out_ok = [], []
+        for s, e in zip(starts, ends):
+            ok = True
+            if is_open[s]:
+                for i in range(s, e):
+                    if need[i] > best[i] - used[res[i]]:
+                        ok = False
+                        break
+                out_seq.append(int(seqs[s]))
+                out_ok.append(ok)
+            if ok:
+                for i in range(s, e):
+                    used[res[i]] += use[i]
+        return pandas.DataFrame({"seq": pandas.Series(out_seq, dtype="int64"),
+                                 "accepted": pandas.Series(out_ok, dtype="bool")})
+
+    one_group = events.withColumn("_all", F.lit(0))
+    return cut_lineage(one_group.groupBy("_all").applyInPandas(
+        lambda pdf: settle(pdf.drop(columns=["_all"])), _SETTLE_SCHEMA
+    ))

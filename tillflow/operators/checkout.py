@@ -191,7 +191,7 @@ def _reason_codes(
         "seq", "product_id", F.lit(0).cast("long").alias("_acc"), F.lit(True).alias("_probe"), "stock"
     )
     events = acc_use.unionByName(probes)
-    width = seq_bucket_width(probes, "seq", buckets)
+    width = seq_bucket_width(events, ["product_id"], "seq", buckets, hot_rows=2_000_000)
     available = (
         exclusive_running_sums(events, ["product_id"], "seq", {"_before": F.col("_acc")}, bucket_width=width)
         .where("_probe")
