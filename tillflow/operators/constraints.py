@@ -206,12 +206,13 @@ def header_rule_code(id_length: int = S.ID_LENGTH) -> Column:
     )
 
 
-def validate_headers(headers: DataFrame, customers: DataFrame, employees: DataFrame) -> DataFrame:
+def validate_headers(headers: DataFrame, customers: DataFrame, employees: DataFrame,
+                     id_length: int = S.ID_LENGTH) -> DataFrame:
     """Distinct stored headers that break an insert rule, with the first rule broken."""
     distinct = headers.distinct()
     flagged = _present(distinct, "cust_id", customers, "cust_id", "_cust_known")
     flagged = _present(flagged, "employee_id", employees, "employee_id", "_emp_known")
-    return flagged.withColumn("code", header_rule_code()).where(F.col("code").isNotNull()).select(
+    return flagged.withColumn("code", header_rule_code(id_length)).where(F.col("code").isNotNull()).select(
         "transaction_id", "cust_id", "employee_id", "total_payment", "code"
     )
 
@@ -263,10 +264,12 @@ class AppendedLines:
     rejects: DataFrame
 
 
-def append_lines(headers: DataFrame, products: DataFrame, new_lines: DataFrame) -> AppendedLines:
-    """Insert sale lines directly under table constraints only; the totals of each
-    header that gains a line are refreshed from its accepted lines. Stock does
-    not move: only checkout deducts it."""
+def append_lines(headers: DataFrame, products: DataFrame, new_lines: DataFrame,
+                 existing_lines: DataFrame | None = None) -> AppendedLines:
+    """Insert sale lines directly under table constraints only. Each header that
+    gains a line gets totals summed over all its lines, ``existing_lines`` plus
+    the accepted new ones; other headers keep theirs. Stock does not move:
+    only checkout deducts it."""
     cols = [f.name for f in S.TXN_DETAILS.fields]
     flagged = _present(new_lines, "transaction_id", headers, "transaction_id", "_h")
     flagged = _present(flagged, "product_id", products, "product_id", "_p")
@@ -285,7 +288,10 @@ def append_lines(headers: DataFrame, products: DataFrame, new_lines: DataFrame)
     coded = flagged.withColumn("code", code)
     accepted = coded.where(F.col("code").isNull()).select(*cols)
     rejects = coded.where(F.col("code").isNotNull()).select(*cols, "code")
-    return AppendedLines(refresh_totals(headers, accepted), accepted, rejects)
+    touched = accepted.select("transaction_id").distinct()
+    all_lines = accepted if existing_lines is None else existing_lines.select(*cols).unionByName(accepted)
+    refreshed = refresh_totals(headers, all_lines.join(touched, "transaction_id", "left_semi"))
+    return AppendedLines(refreshed, accepted, rejects)
 
 
 APPEND_LINES_SQL = """
