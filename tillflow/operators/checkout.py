@@ -89,11 +89,14 @@ def checkout(
     stock_check: str = "basket",
     id_length: int = S.ID_LENGTH,
     buckets: int = 64,
+    finish_below: int = 100_000,
 ) -> CheckoutResult:
     """Apply ``requests`` (checkout log rows) to the store.
 
     ``used_ids`` holds the ``transaction_id`` values already taken, usually the
     stored sale headers. ``now`` stamps accepted requests that carry no date.
+    ``buckets`` and ``finish_below`` tune the admission rounds (see
+    :func:`tillflow.operators.admission.admit`); they never change a result.
     """
     if stock_check not in ("basket", "per_line"):
         raise ValueError("stock_check must be 'basket' or 'per_line'")
@@ -140,7 +143,8 @@ def checkout(
         F.lit(1).cast("long").alias("capacity"), F.lit(1).cast("long").alias("need"),
         F.lit(1).cast("long").alias("use"),
     )
-    decisions = admit(candidates, stock_claims.unionByName(id_claims), buckets=buckets)
+    decisions = admit(candidates, stock_claims.unionByName(id_claims), buckets=buckets,
+                      finish_below=finish_below)
     accepted = cut_lineage(decisions.where("accepted").select("seq"))
 
     verdicts = cut_lineage(_reason_codes(checked, items, per_product, accepted, stock_check, buckets))
