@@ -102,3 +102,11 @@ def product_search_ranked(spark: SparkSession, root: str, query: str = Q.SEARCH_
 
 def product_name_lookup(spark: SparkSession, root: str, name: str = Q.NAME_LOOKUP) -> DataFrame:
     return Q.products_named(open_store(spark, root).products, name)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected daily units per product over the month after the sale history."""
+    from tillflow.plans.forecast import demand_forecast as forecast
+
+    s = open_store(spark, root)
+    return forecast(s.txn_headers, s.txn_details, s.products)
