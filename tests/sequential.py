@@ -163,3 +163,49 @@ def add_customers_model(requests, stored):
         else:
             out[seq] = ("rejected", code, None)
     return out
+
+
+def replay_model(logs, store):
+    """logs: {log_name: rows}; store: {table: rows}. Applies every request of the four
+    logs one at a time in global seq order. Returns {seq: (log_name, status, code)}
+    and the final stock."""
+    products = {p["product_id"]: dict(p) for p in store["products"]}
+    people = [dict(c) for c in store["customers"]]
+    employees = {e["employee_id"] for e in store["employees"]}
+    used = {h["transaction_id"] for h in store["txn_headers"]}
+    merged = {}
+    for name, rows in logs.items():
+        for r in rows:
+            merged.setdefault(r["seq"], (name, r))
+    out = {}
+    for seq in sorted(merged):
+        name, r = merged[seq]
+        if name == "product_requests":
+            code = add_products_model([r], list(products.values()))[seq][1]
+            if code is None:
+                products[r["product_id"]] = dict(r)
+        elif name == "restock_requests":
+            if r["product_id"] not in products:
+                code = "PRODUCT_NOT_FOUND"
+            elif r["add_stock"] is not None and r["add_stock"] <= 0:
+                code = "INVALID_RESTOCK"
+            elif r["add_stock"] is None:
+                code = "NULL_VALUE"
+            else:
+                code = None
+                products[r["product_id"]]["stock"] += r["add_stock"]
+        elif name == "customer_requests":
+            code = add_customers_model([r], people)[seq][1]
+            if code is None:
+                people.append(dict(r))
+        else:
+            prices = {k: (p["price"], p["stock"]) for k, p in products.items()}
+            cust_ids = {c["cust_id"] for c in people if c["cust_id"] is not None}
+            res, stock = checkout_model([r], prices, cust_ids, employees, used)
+            code = res[seq][1]
+            if code is None:
+                used.add(r["transaction_id"])
+                for k, v in stock.items():
+                    products[k]["stock"] = v
+        out[seq] = (name, "accepted" if code is None else "rejected", code)
+    return out, {k: p["stock"] for k, p in products.items()}

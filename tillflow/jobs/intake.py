@@ -74,3 +74,22 @@ def existing_keys(spark: SparkSession, root: str) -> DataFrame:
 def missing_keys(spark: SparkSession, root: str) -> DataFrame:
     return intake.missing_products(open_log(spark, root, "restock_requests"), open_store(spark, root).products)
 
+
+
+def replay_request_log(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the four request logs interleaved by global seq; writes the resulting
+    store and the rejects, and returns every request's outcome."""
+    from tillflow.operators.replay import replay
+    from tillflow.session import run_time
+    from tillflow.sources.store import save_store
+
+    store = open_store(spark, root)
+    result = replay(
+        store, open_log(spark, root, "checkout_requests"), open_log(spark, root, "product_requests"),
+        open_log(spark, root, "restock_requests"), open_log(spark, root, "customer_requests"), now=run_time(),
+    )
+    run = RunFolder(spark, "replay_request_log")
+    outcomes = run.write("outcomes", result.outcomes)
+    run.write("rejects", result.rejects)
+    save_store(result.store, f"{run.path}/store")
+    return outcomes

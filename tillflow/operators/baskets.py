@@ -41,10 +41,21 @@ def price_items(items: DataFrame, products: DataFrame) -> DataFrame:
 
     The catalogue is joined as is; with adaptive execution Spark broadcasts it
     only when its measured size is under the broadcast threshold, and splits
-    the hot product's partition otherwise.
+    the hot product's partition otherwise. A catalogue with an
+    ``available_from`` column (the ``seq`` that created the product; null for
+    stored ones) only prices items of requests that come later.
     """
-    catalogue = products.select("product_id", "price", "stock")
-    priced = items.join(catalogue, "product_id", "left")
+    if "available_from" in products.columns:
+        catalogue = products.select("product_id", "price", "stock", "available_from")
+        priced = items.join(catalogue, "product_id", "left")
+        exists = F.col("available_from").isNull() | (F.col("available_from") < F.col("seq"))
+        priced = priced.select(
+            *[c for c in items.columns],
+            F.when(exists, F.col("price")).alias("price"),
+            F.when(exists, F.col("stock")).alias("stock"),
+        )
+    else:
+        priced = items.join(products.select("product_id", "price", "stock"), "product_id", "left")
     return priced.withColumn("line_total", F.try_multiply(F.col("price"), F.col("quantity")))
 
 

@@ -90,6 +90,7 @@ def checkout(
     id_length: int = S.ID_LENGTH,
     buckets: int = 64,
     finish_below: int = 100_000,
+    restocks: DataFrame | None = None,
 ) -> CheckoutResult:
     """Apply ``requests`` (checkout log rows) to the store.
 
@@ -97,6 +98,11 @@ def checkout(
     stored sale headers. ``now`` stamps accepted requests that carry no date.
     ``buckets`` and ``finish_below`` tune the admission rounds (see
     :func:`tillflow.operators.admission.admit`); they never change a result.
+
+    When requests interleave with other logs, ``products`` and ``customers``
+    may carry ``available_from`` (the ``seq`` that created the row; null for
+    stored rows), and ``restocks`` (``product_id, seq, add_stock``) raise the
+    stock that requests after them see.
     """
     if stock_check not in ("basket", "per_line"):
         raise ValueError("stock_check must be 'basket' or 'per_line'")
@@ -112,6 +118,8 @@ def checkout(
     per_product = per_product.withColumn(
         "need", F.col("use") if stock_check == "basket" else F.col("_max_line")
     ).drop("_max_line")
+    if restocks is not None:
+        per_product = _with_restocked_stock(per_product, restocks, buckets)
 
     summary = items.groupBy("seq").agg(
         F.count(F.lit(1)).alias("item_count"),
@@ -121,6 +129,13 @@ def checkout(
     )
     checked = reqs.join(summary, "seq", "left").fillna(0, ["item_count", "total_quantity", "total_payment"])
     checked = _flag_present(checked, "cust_id", customers, "cust_id", "_cust_ok")
+    if "available_from" in customers.columns:
+        since = customers.groupBy("cust_id").agg(
+            F.min(F.coalesce(F.col("available_from"), F.lit(-(2**63)))).alias("_cust_since")
+        )
+        checked = checked.join(since, "cust_id", "left").withColumn(
+            "_cust_ok", F.col("_cust_ok") & (F.col("_cust_since") < F.col("seq"))
+        ).drop("_cust_since")
     checked = _flag_present(checked, "employee_id", employees, "employee_id", "_emp_ok")
     checked = _flag_present(checked, "transaction_id", used_ids, "transaction_id", "_id_used")
     id_ok = F.coalesce(F.char_length("transaction_id") == id_length, F.lit(False))
@@ -166,11 +181,34 @@ def checkout(
         "transaction_id", "pos", "product_id", "price", "quantity",
         (F.col("price") * F.col("quantity")).alias("total_price"),
     )
-    new_products = deduct_stock(products, lines)
+    stocked = products.drop("available_from") if "available_from" in products.columns else products
+    if restocks is not None:
+        added = restocks.groupBy("product_id").agg(F.sum("add_stock").alias("_added"))
+        stocked = stocked.join(added, "product_id", "left").select(
+            *[c if c != "stock" else (F.col("stock") + F.coalesce(F.col("_added"), F.lit(0))).alias("stock")
+              for c in stocked.columns]
+        )
+    new_products = deduct_stock(stocked, lines)
     rejects = verdicts.where(F.col("code").isNotNull()).select("seq", "code", "message")
     return CheckoutResult(outcomes, headers, lines, new_products, rejects, items)
 
 
+def _with_restocked_stock(per_product: DataFrame, restocks: DataFrame, buckets: int) -> DataFrame:
+    """Replace each claim's ``stock`` with the stock plus restocks that came before it."""
+    events = restocks.select(
+        "seq", "product_id", F.col("add_stock").alias("_add"), F.lit(False).alias("_claim"),
+        *[F.lit(None).cast("long").alias(c) for c in ("use", "need", "stock")],
+    ).unionByName(per_product.select(
+        "seq", "product_id", F.lit(0).cast("long").alias("_add"), F.lit(True).alias("_claim"),
+        "use", "need", "stock",
+    ))
+    width = seq_bucket_width(events, ["product_id"], "seq", buckets, hot_rows=2_000_000)
+    summed = exclusive_running_sums(events, ["product_id"], "seq", {"_restocked": F.col("_add")}, bucket_width=width)
+    return summed.where("_claim").select(
+        "seq", "product_id", "use", "need", (F.col("stock") + F.col("_restocked")).alias("stock")
+    )
+
+
 def _reason_codes(
     checked: DataFrame,
     items: DataFrame,
