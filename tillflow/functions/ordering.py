@@ -11,6 +11,9 @@ them through one partition.
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from tillflow.session import shared_dir
 
 _EARLIER = (Window.unboundedPreceding, -1)
 
+log = logging.getLogger(__name__)
+
 
 def seq_bucket_width(df: DataFrame, keys: list[str], order: str, buckets: int, hot_rows: int) -> int | None:
     """Bucket width for :func:`exclusive_running_sums`, or None when no key of ``df``
@@ -78,7 +83,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Reliable checkpoints survive the loss of the executors that computed them.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    started = time.monotonic()
+    out = df.checkpoint(eager=True)
+    log.debug("checkpoint written in %.2fs", time.monotonic() - started)
+    return out
 
 
 def with_global_rank(df: DataFrame, order: list[Column], rank_col: str) -> DataFrame:

@@ -110,3 +110,11 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     s = open_store(spark, root)
     return forecast(s.txn_headers, s.txn_details, s.products)
+
+
+def sql_views(spark: SparkSession, root: str) -> DataFrame:
+    """The daily sales report read through its SQL view over the store."""
+    from tillflow.plans.views import DAILY_SALES_VIEW_SQL, register_views
+
+    register_views(spark, open_store(spark, root))
+    return spark.sql(DAILY_SALES_VIEW_SQL)

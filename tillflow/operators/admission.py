@@ -59,8 +59,10 @@ def admit(
     claims: DataFrame,
     *,
     buckets: int = 64,
-    hot_rows: int = 2_000_000,
+    hot_rows: int | None = 2_000_000,
+    bucket_width: int | None = None,
     finish_below: int = 100_000,
+    settle_at_once: int = 5_000,
     max_rounds: int | None = None,
 ) -> DataFrame:
     """Return ``(seq, accepted)`` for every row of ``requests`` (column ``seq``).
@@ -76,22 +78,23 @@ def admit(
     undecided = cut_lineage(
         claims.join(contended, ["kind", "key"], "left_semi").withColumn("best", F.col("capacity"))
     )
-    width = seq_bucket_width(undecided, ["kind", "key"], "seq", buckets, hot_rows)
-
     contested_seqs = undecided.select("seq").distinct()
     free = requests.select("seq").join(contested_seqs, "seq", "left_anti").withColumn("accepted", F.lit(True))
 
     decided: list[DataFrame] = [free]
     newly_accepted = None
     rounds = 0
+    width = bucket_width
     started = time.monotonic()
     while True:
         remaining = undecided.count()
         if remaining == 0:
             break
-        if rounds > 0 and remaining <= finish_below:
+        if remaining <= (finish_below if rounds > 0 else min(finish_below, settle_at_once)):
             decided.append(_settle_in_order(undecided, newly_accepted))
             break
+        if rounds == 0 and width is None and hot_rows is not None:
+            width = seq_bucket_width(undecided, ["kind", "key"], "seq", buckets, hot_rows)
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise AdmissionDidNotConverge(f"admission still undecided after {max_rounds} rounds")

@@ -73,8 +73,14 @@ class CheckoutResult:
 
 
 def _flag_present(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Left-join a boolean ``flag``: whether ``df[col]`` equals some ``keys[key]`` exactly."""
-    present = keys.select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
+    """Left-join a boolean ``flag``: whether ``df[col]`` equals some ``keys[key]`` exactly.
+
+    The known keys are first cut down to the values ``df`` names, so a large,
+    growing key set (all sale ids ever used) is scanned and filtered but never
+    shuffled whole; adaptive execution broadcasts the small side when it can.
+    """
+    named = df.select(col).where(F.col(col).isNotNull()).distinct()
+    present = keys.select(F.col(key).alias(col)).join(named, col, "left_semi").distinct()
     return df.join(present.withColumn(flag, F.lit(True)), col, "left").fillna(False, [flag])
 
 
@@ -158,11 +164,13 @@ def checkout(
         F.lit(1).cast("long").alias("capacity"), F.lit(1).cast("long").alias("need"),
         F.lit(1).cast("long").alias("use"),
     )
+    # One sizing pass decides whether a hot product needs its running sums split.
+    width = seq_bucket_width(per_product, ["product_id"], "seq", buckets, hot_rows=2_000_000)
     decisions = admit(candidates, stock_claims.unionByName(id_claims), buckets=buckets,
-                      finish_below=finish_below)
+                      hot_rows=None, bucket_width=width, finish_below=finish_below)
     accepted = cut_lineage(decisions.where("accepted").select("seq"))
 
-    verdicts = cut_lineage(_reason_codes(checked, items, per_product, accepted, stock_check, buckets))
+    verdicts = cut_lineage(_reason_codes(checked, items, per_product, accepted, stock_check, width))
 
     outcomes = verdicts.select(
         "seq", "transaction_id",
@@ -215,7 +223,7 @@ def _reason_codes(
     per_product: DataFrame,
     accepted: DataFrame,
     stock_check: str,
-    buckets: int,
+    width: int | None,
 ) -> DataFrame:
     """Every request with its totals, ``code`` (null when accepted) and ``message``."""
     is_accepted = checked.join(accepted.withColumn("_accepted", F.lit(True)), "seq", "left").fillna(
@@ -226,14 +234,13 @@ def _reason_codes(
     # Stock left for each rejected request's products: stored stock less the
     # units of earlier accepted baskets. Accepted use and the points to
     # evaluate go through one running sum per product.
-    acc_use = per_product.join(accepted, "seq", "left_semi").select(
-        "seq", "product_id", F.col("use").alias("_acc"), F.lit(False).alias("_probe"), F.lit(None).cast("long").alias("stock")
-    )
     probes = per_product.join(rejected, "seq", "left_semi").select(
         "seq", "product_id", F.lit(0).cast("long").alias("_acc"), F.lit(True).alias("_probe"), "stock"
     )
+    acc_use = per_product.join(accepted, "seq", "left_semi").select(
+        "seq", "product_id", F.col("use").alias("_acc"), F.lit(False).alias("_probe"), F.lit(None).cast("long").alias("stock")
+    )
     events = acc_use.unionByName(probes)
-    width = seq_bucket_width(events, ["product_id"], "seq", buckets, hot_rows=2_000_000)
     available = (
         exclusive_running_sums(events, ["product_id"], "seq", {"_before": F.col("_acc")}, bucket_width=width)
         .where("_probe")

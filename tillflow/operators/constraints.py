@@ -381,28 +381,48 @@ def quarantine_invalid_rows(store: Store) -> Quarantine:
     return Quarantine(kept, quarantined, _union(counts))
 
 
+def column_rule_counts(store: Store) -> DataFrame:
+    """``(table_name, rule, column_name, violations)`` for every per-value rule (required,
+    length, gender domain, 32-bit range), from a single aggregation per table."""
+    parts = []
+    for table, df in store.items():
+        tests: list[tuple[str, str, Column]] = []
+        for c in S.REQUIRED.get(table, []):
+            tests.append((S.NULL_VALUE, c, F.col(c).isNull()))
+        for c, n in S.MAX_LENGTHS.get(table, {}).items():
+            tests.append((S.TOO_LONG, c, F.char_length(c) > n))
+        if table == "customers":
+            tests.append((S.NOT_IN_DOMAIN, "gender", F.col("gender").isNotNull() & ~F.col("gender").isin(*S.GENDERS)))
+        for c in S.INT32_COLUMNS.get(table, []):
+            tests.append((S.OUT_OF_RANGE, c, ~F.col(c).between(S.INT32_MIN, S.INT32_MAX)))
+        counts = df.agg(*[
+            F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
+                     F.count_if(test).alias("violations")).alias(f"_{i}")
+            for i, (rule, col, test) in enumerate(tests)
+        ])
+        parts.append(
+            counts.select(F.explode(F.array(*[F.col(f"_{i}") for i in range(len(tests))])).alias("_r"))
+            .select(F.lit(table).alias("table_name"), "_r.rule", "_r.column_name", "_r.violations")
+        )
+    return _union(parts)
+
+
 def integrity_audit(store: Store) -> DataFrame:
     """Violations per table, rule and column over every constraint and the
-    header-total invariant."""
+    header-total invariant. Per-value rules share one scan per table; keys,
+    references and totals are one aggregation each."""
+    keys = S.PRIMARY_KEYS
     parts = [
-        check_required(store).select("table_name", F.lit(S.NULL_VALUE).alias("rule"), "column_name",
-                                     F.col("null_rows").alias("violations")),
-        check_length(store).select("table_name", F.lit(S.TOO_LONG).alias("rule"), "column_name",
-                                   F.col("too_long_rows").alias("violations")),
-        check_domain(store.customers).groupBy().agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit("customers").alias("table_name"), F.lit(S.NOT_IN_DOMAIN).alias("rule"),
-            F.lit("gender").alias("column_name"), "violations"),
+        column_rule_counts(store),
         check_primary_keys(store).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations")).select(
             "table_name", F.lit(S.DUPLICATE_KEY).alias("rule"),
-            F.element_at(F.create_map(*[x for t, k in S.PRIMARY_KEYS.items() for x in (F.lit(t), F.lit(k))]),
+            F.element_at(F.create_map(*[x for t, k in keys.items() for x in (F.lit(t), F.lit(k))]),
                          F.col("table_name")).alias("column_name"),
             "violations"),
         check_foreign_keys(store).groupBy("child_table", "column_name").agg(
             F.sum("child_rows").alias("violations")).select(
             F.col("child_table").alias("table_name"), F.lit(S.MISSING_PARENT).alias("rule"), "column_name",
             "violations"),
-        check_range(store).select("table_name", F.lit(S.OUT_OF_RANGE).alias("rule"), "column_name",
-                                  F.col("out_of_range_rows").alias("violations")),
     ]
     totals = check_header_totals(store.txn_headers, store.txn_details)
     mismatch = totals.select(
