@@ -1,6 +1,6 @@
 """Plain-Python models that apply requests strictly one at a time.
 
-They are the brute-force reference for the Spark jobs: slow, obviously
+They are the brute-force check for the Spark jobs: slow, obviously
 sequential, and sharing no code with the library.
 """
 

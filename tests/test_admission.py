@@ -2,7 +2,8 @@
 
 Whole request logs are applied by Spark and by a plain sequential loop, and
 every outcome, code and the closing stock must agree. Random small batches
-with heavy contention exercise long chains of dependent decisions.
+with heavy contention exercise long chains of dependent decisions. The small
+customers, employees and products here are made up for the test.
 """
 
 from __future__ import annotations

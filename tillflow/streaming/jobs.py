@@ -63,24 +63,26 @@ CUSTOMER_OUTCOMES = T.StructType([
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a streaming job keeps its checkpoint and its per-batch outputs."""
+    """Where a streaming job keeps its checkpoint and its per-batch outputs, and how
+    it is triggered: ``processing_time`` (e.g. ``"1 minute"``) keeps it running;
+    without it the run consumes what has arrived and stops."""
 
     checkpoint: str
     outputs: str
+    processing_time: str | None = None
 
     @classmethod
-    def under(cls, folder: str) -> "StreamRun":
-        return cls(f"{folder}/checkpoint", f"{folder}/batches")
+    def under(cls, folder: str, processing_time: str | None = None) -> "StreamRun":
+        return cls(f"{folder}/checkpoint", f"{folder}/batches", processing_time)
 
 
-def _run(stream: DataFrame, handler, run: StreamRun) -> None:
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", run.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _run(stream: DataFrame, handler, run: StreamRun):
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", run.checkpoint)
+    if run.processing_time:
+        return writer.trigger(processingTime=run.processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def checkout_batch_handler(spark: SparkSession, store: Store, log: BatchLog, *, stock_check: str = "basket"):
