@@ -247,37 +247,14 @@ def out_of_int32(cols: list[str]) -> Column:
 def append_products(requests: DataFrame, products: DataFrame) -> IntakeResult:
     """Insert product rows under table constraints only, as seed inserts do: no field
     null, lengths within limits, a new id, numbers within 32 bits. Repeated
-    names and non-positive amounts are accepted.
-
-    Only the id depends on order, and a single capacity-1 key needs no
-    fixpoint: the earliest otherwise-valid row of an id wins.
-    """
-    reqs = distinct_by_seq(requests)
-    fields = ["product_id", "name", "category", "price", "stock"]
-    checked = flag_known(reqs, "product_id", products, "product_id", False, "_stored")
-    nulls = F.greatest(*[F.col(c).isNull() for c in fields])
-    too_long = _too_long(S.MAX_LENGTHS["products"])
-    out_of_range = out_of_int32(S.INT32_COLUMNS["products"])
-    checked = checked.withColumn("_ok", ~nulls & ~too_long & ~out_of_range & ~F.col("_stored"))
-    first = checked.where("_ok").groupBy("product_id").agg(F.min("seq").alias("_first"))
-    coded = checked.join(first, "product_id", "left").withColumn(
-        "code",
-        F.when(nulls, F.lit(S.NULL_VALUE))
-        .when(too_long, F.lit(S.TOO_LONG))
-        .when(F.col("_stored") | (F.col("_first") < F.col("seq")), F.lit(S.DUPLICATE_KEY))
-        .when(out_of_range, F.lit(S.OUT_OF_RANGE)),
-    )
-    coded = cut_lineage(coded)
-    outcomes = coded.select(
-        "seq", "product_id",
-        F.when(F.col("code").isNull(), F.lit(S.APPENDED)).otherwise(F.lit(S.REJECTED)).alias("status"),
-        "code",
-    )
-    table = products.unionByName(coded.where(F.col("code").isNull()).select(*fields))
-    rejects = coded.where(F.col("code").isNotNull()).select(
-        "seq", "product_id", "code", reason_message(F.col("code")).alias("message")
-    )
-    return IntakeResult(outcomes, table, rejects)
+    names and non-positive amounts are accepted."""
+    from tillflow.operators.append import append
+
+    result = append("products", products, requests)
+    outcomes = result.outcomes.select("seq", F.col("key").alias("product_id"), "status", "code")
+    ids = distinct_by_seq(requests).select("seq", "product_id")
+    rejects = result.rejects.join(ids, "seq").select("seq", "product_id", "code", "message")
+    return IntakeResult(outcomes, result.table, rejects)
 
 
 def existing_keys(requests: DataFrame, customers: DataFrame) -> DataFrame:

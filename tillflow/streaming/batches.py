@@ -21,9 +21,13 @@ _MARKER = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("
 
 
 class BatchLog:
+    """The committed outputs of one streaming job. ``query`` is the running
+    streaming query when the job was started with a processing-time trigger."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.query = None
 
     def completed(self) -> list[tuple[int, str]]:
         """``(batch_id, attempt)`` of every completed batch, by batch id (a small list)."""
@@ -82,13 +86,16 @@ def log_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def applied_seqs(log: BatchLog, schema: T.StructType) -> DataFrame:
-    """Every ``seq`` already decided by a completed batch."""
-    return log.read_all("outcomes", schema).select("seq").distinct()
-
-
 def without_applied(requests: DataFrame, log: BatchLog, schema: T.StructType) -> DataFrame:
-    return requests.join(applied_seqs(log, schema), "seq", "left_anti")
+    """``requests`` minus those whose ``seq`` an earlier batch already decided.
+
+    The history of decided ``seq`` values grows with every batch, so it is
+    first cut down to the values this batch holds (a semi join whose small
+    side adaptive execution can broadcast) and never shuffled whole.
+    """
+    batch = requests.select("seq").distinct()
+    seen = log.read_all("outcomes", schema).select("seq").join(batch, "seq", "left_semi")
+    return requests.join(seen, "seq", "left_anti")
 
 
 def sum_into(previous: DataFrame | None, batch: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

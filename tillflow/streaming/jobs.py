@@ -122,7 +122,7 @@ def stream_checkout(spark: SparkSession, log_root: str, store: Store, run: Strea
     """Apply the checkout log under ``log_root`` as a stream; returns its batch log."""
     log = BatchLog(spark, run.outputs)
     stream = log_stream(spark, log_root, "checkout_requests", S.CHECKOUT_REQUESTS, files_per_batch)
-    _run(stream, checkout_batch_handler(spark, store, log), run)
+    log.query = _run(stream, checkout_batch_handler(spark, store, log), run)
     return log
 
 
@@ -144,7 +144,7 @@ def stream_add_products(spark: SparkSession, log_root: str, products: DataFrame,
                         files_per_batch: int | None = None) -> BatchLog:
     log = BatchLog(spark, run.outputs)
     stream = log_stream(spark, log_root, "product_requests", S.PRODUCT_REQUESTS, files_per_batch)
-    _run(stream, add_products_handler(spark, products, log), run)
+    log.query = _run(stream, add_products_handler(spark, products, log), run)
     return log
 
 
@@ -168,7 +168,7 @@ def stream_add_customers(spark: SparkSession, log_root: str, customers: DataFram
                          files_per_batch: int | None = None) -> BatchLog:
     log = BatchLog(spark, run.outputs)
     stream = log_stream(spark, log_root, "customer_requests", S.CUSTOMER_REQUESTS, files_per_batch)
-    _run(stream, add_customers_handler(spark, customers, log), run)
+    log.query = _run(stream, add_customers_handler(spark, customers, log), run)
     return log
 
 
@@ -188,5 +188,5 @@ def stream_restock(spark: SparkSession, log_root: str, products: DataFrame, run:
                    files_per_batch: int | None = None) -> BatchLog:
     log = BatchLog(spark, run.outputs)
     stream = log_stream(spark, log_root, "restock_requests", S.RESTOCK_REQUESTS, files_per_batch)
-    _run(stream, restock_handler(spark, products, log), run)
+    log.query = _run(stream, restock_handler(spark, products, log), run)
     return log
