@@ -58,8 +58,9 @@ def test_intake_logs_equal_sequential(spark, data_dir):
     assert got == add_customers_model(q("customer_requests"), q("customers"))
 
 
-@pytest.mark.parametrize("seed,finish_below", [(1, 100_000), (2, 100_000), (3, 0), (4, 0)])
-def test_random_contended_batches(spark, seed, finish_below):
+@pytest.mark.parametrize("seed,finish_below,hot_rows", [(1, 100_000, 2_000_000), (2, 100_000, 2_000_000),
+                                                        (3, 0, 2_000_000), (4, 0, 1)])
+def test_random_contended_batches(spark, seed, finish_below, hot_rows):
     rnd = random.Random(seed)
     products = [(f"P{i:04d}", f"Barang {i}", "Umum", 1000 + i, rnd.randint(0, 12)) for i in range(6)]
     store = store_of(spark, [("C0001", "Budi", "1", "Men", "x")], [("E0001", "Rina", "Kasir", "1", "x")], products)
@@ -74,7 +75,7 @@ def test_random_contended_batches(spark, seed, finish_below):
     for mode in ("basket", "per_line"):
         result = co.checkout(requests, store.products, store.customers, store.employees,
                              store.txn_headers.select("transaction_id"), now=DAY1, id_length=5, stock_check=mode,
-                             finish_below=finish_below)
+                             finish_below=finish_below, hot_rows=hot_rows, buckets=7)
         got = {r.seq: (r.status, r.code, r.total_quantity, r.total_payment) for r in result.outcomes.collect()}
         model_reqs = [dict(zip(S.CHECKOUT_REQUESTS.fieldNames(), r)) for r in rows]
         prices = {p[0]: (p[3], p[4]) for p in products}
@@ -108,3 +109,22 @@ def test_split_batches_equal_one_batch(spark):
     parts = {r.seq: r.code for r in first.outcomes.collect()} | {r.seq: r.code for r in second.outcomes.collect()}
     assert parts == {r.seq: r.code for r in whole.outcomes.collect()}
     assert sorted(map(tuple, second.products.collect())) == sorted(map(tuple, whole.products.collect()))
+
+
+def test_bucketed_running_sums_equal_plain_ones(spark):
+    """Splitting a hot key into seq buckets gives the same running sums."""
+    from tillflow.functions.ordering import exclusive_running_sums
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["hot", "hot", "hot", "a", "b"]), seq, rnd.randint(-3, 9)) for seq in range(1, 3001)]
+    frame = spark.createDataFrame(rows, "key string, seq long, v long")
+    plain = exclusive_running_sums(frame, ["key"], "seq", {"before": F.col("v")})
+    bucketed = exclusive_running_sums(frame, ["key"], "seq", {"before": F.col("v")}, bucket_width=97)
+    got = sorted(map(tuple, bucketed.collect()))
+    assert sorted(map(tuple, plain.collect())) == got
+    totals, expected = {}, []
+    for key, seq, v in sorted(rows, key=lambda r: r[1]):
+        expected.append((key, seq, v, totals.get(key, 0)))
+        totals[key] = totals.get(key, 0) + v
+    assert got == sorted(expected)

@@ -96,14 +96,16 @@ def checkout(
     id_length: int = S.ID_LENGTH,
     buckets: int = 64,
     finish_below: int = 100_000,
+    hot_rows: int = 2_000_000,
     restocks: DataFrame | None = None,
 ) -> CheckoutResult:
     """Apply ``requests`` (checkout log rows) to the store.
 
     ``used_ids`` holds the ``transaction_id`` values already taken, usually the
     stored sale headers. ``now`` stamps accepted requests that carry no date.
-    ``buckets`` and ``finish_below`` tune the admission rounds (see
-    :func:`tillflow.operators.admission.admit`); they never change a result.
+    ``buckets``, ``hot_rows`` and ``finish_below`` tune the admission rounds
+    (see :func:`tillflow.operators.admission.admit`); they never change a
+    result.
 
     When requests interleave with other logs, ``products`` and ``customers``
     may carry ``available_from`` (the ``seq`` that created the row; null for
@@ -165,7 +167,7 @@ def checkout(
         F.lit(1).cast("long").alias("use"),
     )
     # One sizing pass decides whether a hot product needs its running sums split.
-    width = seq_bucket_width(per_product, ["product_id"], "seq", buckets, hot_rows=2_000_000)
+    width = seq_bucket_width(per_product, ["product_id"], "seq", buckets, hot_rows=hot_rows)
     decisions = admit(candidates, stock_claims.unionByName(id_claims), buckets=buckets,
                       hot_rows=None, bucket_width=width, finish_below=finish_below)
     accepted = cut_lineage(decisions.where("accepted").select("seq"))
