@@ -77,3 +77,27 @@ def timestamp_literal(moment: datetime) -> Column:
 def with_sale_time(requests: DataFrame, now: datetime, out: str = "sale_time") -> DataFrame:
     """The request's ``date``, or ``now`` (one value per run) where it is null."""
     return requests.withColumn(out, F.coalesce(F.col("date"), timestamp_literal(now)))
+
+
+# DuckDB statements of the item, pricing and totals tables above, over the
+# request log and product table registered under their names.
+BASKET_PARSE_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (seq) seq, product_ids, quantities FROM checkout_requests ORDER BY seq),
+s AS (SELECT seq, string_split(product_ids, ',') AS ids, string_split(quantities, ',') AS qs
+      FROM r WHERE product_ids IS NOT NULL),
+t AS (SELECT seq, CASE WHEN ids[len(ids)] = '' THEN ids[1:len(ids) - 1] ELSE ids END AS ids, qs FROM s)
+SELECT seq, CAST(i AS INTEGER) AS pos, ids[i] AS product_id,
+       CASE WHEN regexp_full_match(qs[i], '[0-9]+') THEN TRY_CAST(qs[i] AS BIGINT) END AS quantity
+FROM t, LATERAL (SELECT unnest(generate_series(1, len(ids))) AS i) g
+"""
+
+BASKET_PRICING_SQL = f"""
+SELECT b.seq, b.pos, b.product_id, b.quantity, p.price, p.stock, p.price * b.quantity AS line_total
+FROM ({BASKET_PARSE_SQL}) b LEFT JOIN products p ON p.product_id = b.product_id
+"""
+
+BASKET_TOTALS_SQL = f"""
+SELECT seq, COUNT(*) AS item_count, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS total_quantity,
+       CAST(COALESCE(SUM(line_total), 0) AS BIGINT) AS total_payment
+FROM ({BASKET_PRICING_SQL}) GROUP BY seq
+"""

@@ -322,6 +322,13 @@ def deduct_stock(products: DataFrame, lines: DataFrame) -> DataFrame:
     return products.join(sold, "product_id", "left").select(*cols)
 
 
+DEDUCT_STOCK_SQL = """
+SELECT p.product_id, p.stock - CAST(COALESCE(s.q, 0) AS BIGINT) AS stock
+FROM products p LEFT JOIN (SELECT product_id, SUM(quantity) AS q FROM txn_details GROUP BY product_id) s
+  ON s.product_id = p.product_id
+"""
+
+
 def checkout_strict(
     requests: DataFrame,
     products: DataFrame,

@@ -270,3 +270,26 @@ def missing_products(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Restock requests whose product id is null or not in the product table."""
     reqs = distinct_by_seq(requests)
     return reqs.join(products.select("product_id"), "product_id", "left_anti").select("seq", "product_id")
+
+
+MISSING_KEYS_SQL = """
+SELECT DISTINCT seq, product_id FROM restock_requests r
+WHERE r.product_id IS NULL OR r.product_id NOT IN (SELECT product_id FROM products)
+"""
+
+RESTOCK_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) * FROM restock_requests ORDER BY seq),
+ok AS (SELECT product_id, SUM(add_stock) AS added FROM r
+       WHERE product_id IN (SELECT product_id FROM products) AND add_stock > 0 GROUP BY product_id)
+SELECT p.product_id, p.name, p.category, p.price, p.stock + CAST(COALESCE(ok.added, 0) AS BIGINT) AS stock
+FROM products p LEFT JOIN ok ON ok.product_id = p.product_id
+"""
+
+EXISTING_KEYS_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) * FROM customer_requests ORDER BY seq)
+SELECT r.seq,
+       COALESCE(r.cust_id IN (SELECT cust_id FROM customers WHERE cust_id IS NOT NULL), false) AS id_exists,
+       COALESCE(lower(strip_accents(r.name)) IN (SELECT lower(strip_accents(name)) FROM customers WHERE name IS NOT NULL), false) AS name_exists,
+       COALESCE(r.phone IN (SELECT phone FROM customers WHERE phone IS NOT NULL), false) AS phone_exists
+FROM r
+"""
