@@ -72,10 +72,10 @@ def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
     for table in q.kept:
         run.write(f"kept/{table}", q.kept[table])
         run.write(f"quarantined/{table}", q.quarantined[table])
-    return run.write("summary", q.summary.coalesce(1))
+    return run.write("summary", q.summary.repartition(1))
 
 
 def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the violation report; no table is changed."""
     run = RunFolder(spark, "integrity_audit")
-    return run.write("violations", C.integrity_audit(open_store(spark, root)).coalesce(1))
+    return run.write("violations", C.integrity_audit(open_store(spark, root)).repartition(1))

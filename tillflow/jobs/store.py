@@ -101,4 +101,4 @@ def ingest_request_logs(spark: SparkSession, root: str) -> DataFrame:
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
-    return run.write("summary", out.coalesce(1))
+    return run.write("summary", out.repartition(1))
