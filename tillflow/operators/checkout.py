@@ -128,6 +128,8 @@ def checkout(
     ).drop("_max_line")
     if restocks is not None:
         per_product = _with_restocked_stock(per_product, restocks, buckets)
+    # Claims feed sizing, admission and the reason codes: materialise them once.
+    per_product = cut_lineage(per_product)
 
     summary = items.groupBy("seq").agg(
         F.count(F.lit(1)).alias("item_count"),
