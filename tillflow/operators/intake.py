@@ -46,10 +46,17 @@ def _key(df: DataFrame, col: str, fold: bool) -> Column:
 
 
 def flag_known(df: DataFrame, col: str, known: DataFrame, known_col: str, fold: bool, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``df[col]`` equals some non-null ``known[known_col]``."""
+    """Add boolean ``flag``: ``df[col]`` equals some non-null ``known[known_col]``.
+
+    The known values (a stored table that grows with sales) are first cut down
+    to the values ``df`` names, with a semi join whose small side adaptive
+    execution can broadcast, so the large column is scanned but never
+    shuffled whole.
+    """
+    named = df.select(_key(df, col, fold).alias("_named")).where(F.col("_named").isNotNull()).distinct()
+    candidates = known.select((folded(known_col) if fold else F.col(known_col)).alias("_known_value"))
     values = (
-        known.select((folded(known_col) if fold else F.col(known_col)).alias("_known_value"))
-        .where(F.col("_known_value").isNotNull())
+        candidates.join(named, candidates["_known_value"] == named["_named"], "left_semi")
         .distinct()
         .withColumn(flag, F.lit(True))
     )
