@@ -44,7 +44,7 @@ def demand_forecast(headers: DataFrame, lines: DataFrame, products: DataFrame,
     last_day = units.agg(F.max("sale_date")).first()[0]
     if last_day is None:
         return products.select("product_id", F.lit(None).cast("date").alias("forecast_date"),
-                               F.lit(0.0).alias("forecast_units")).limit(0)
+                               F.lit(0.0).alias("forecast_units")).where(F.lit(False))
     window_start = last_day - dt.timedelta(days=7 * weeks - 1)
     recent = units.where(F.col("sale_date") >= F.lit(window_start))
     per_weekday = recent.groupBy("product_id", F.dayofweek("sale_date").alias("weekday")).agg(
