@@ -128,3 +128,35 @@ def test_bucketed_running_sums_equal_plain_ones(spark):
         expected.append((key, seq, v, totals.get(key, 0)))
         totals[key] = totals.get(key, 0) + v
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("seed,finish_below", [(5, 100_000), (6, 0)])
+def test_random_intake_with_heavy_collisions(spark, seed, finish_below):
+    """Small pools of ids, names (with case and accent variants) and phones make
+    many requests compete; made-up values, not real people."""
+    from tests.sequential import add_customers_model, add_products_model
+    from tillflow.operators import intake
+
+    rnd = random.Random(seed)
+    names = ["Ana", "ANA", "Ána", "Budi", "búdi", "Cici ", "Cici", None]
+    genders = ["Men", "women", "WÖMEN", "X", "", None]
+    stored = [("C0001", "Budi", "1", "Men", "a"), ("C0001", "Dewi", "2", "Women", "b")]
+    rows = [(seq, rnd.choice(["C0001", "C0002", "C0003", "C0004", None]), rnd.choice(names),
+             rnd.choice(["1", "3", "4", "5", None]), rnd.choice(genders), "x") for seq in range(1, 151)]
+    customers = df(spark, stored, S.CUSTOMERS)
+    tuning = {"finish_below": finish_below, "settle_at_once": finish_below}
+    result = intake.add_customers(df(spark, rows, S.CUSTOMER_REQUESTS), customers, **tuning)
+    got = {r.seq: (r.status, r.code, r.gender) for r in result.outcomes.collect()}
+    fields = S.CUSTOMER_REQUESTS.fieldNames()
+    expected = add_customers_model([dict(zip(fields, r)) for r in rows],
+                                   [dict(zip(S.CUSTOMERS.fieldNames(), c)) for c in stored])
+    assert got == expected
+
+    products = [("P0001", "Kopi", "Minuman", 10, 5)]
+    rows = [(seq, rnd.choice(["P0001", "P0002", "P0003", None]), rnd.choice(["Kopi", "KÓPI", "Teh", "teh", "Susu"]),
+             "Minuman", rnd.choice([10, 0, None]), rnd.choice([5, -1, None])) for seq in range(1, 151)]
+    result = intake.add_products(df(spark, rows, S.PRODUCT_REQUESTS), df(spark, products, S.PRODUCTS), **tuning)
+    got = {r.seq: (r.status, r.code) for r in result.outcomes.collect()}
+    expected = add_products_model([dict(zip(S.PRODUCT_REQUESTS.fieldNames(), r)) for r in rows],
+                                  [dict(zip(S.PRODUCTS.fieldNames(), p)) for p in products])
+    assert got == expected

@@ -81,6 +81,8 @@ def _ordered_unique_intake(
     uniques: list[Unique],
     other_code: Column,
     buckets: int,
+    finish_below: int = 100_000,
+    settle_at_once: int = 5_000,
 ) -> DataFrame:
     """Decide every request of ``reqs`` (unique ``seq``) and return it with ``code``.
 
@@ -106,7 +108,8 @@ def _ordered_unique_intake(
             *[F.lit(1).cast("long").alias(c) for c in ("capacity", "need", "use")],
         )
         claims = part if claims is None else claims.unionByName(part)
-    decisions = admit(candidates.select("seq"), claims, buckets=buckets)
+    decisions = admit(candidates.select("seq"), claims, buckets=buckets,
+                      finish_below=finish_below, settle_at_once=settle_at_once)
     winners = cut_lineage(checked.join(decisions.where("accepted").select("seq"), "seq", "left_semi"))
 
     coded = checked.join(winners.select("seq").withColumn("_won", F.lit(True)), "seq", "left").fillna(
@@ -157,7 +160,8 @@ def reason_message(code: Column) -> Column:
     return expr
 
 
-def add_products(requests: DataFrame, products: DataFrame, *, buckets: int = 64) -> IntakeResult:
+def add_products(requests: DataFrame, products: DataFrame, *, buckets: int = 64,
+                 finish_below: int = 100_000, settle_at_once: int = 5_000) -> IntakeResult:
     """Register new products: id and name must be new, stock and price positive,
     no field null and no value over its length."""
     reqs = distinct_by_seq(requests)
@@ -172,7 +176,7 @@ def add_products(requests: DataFrame, products: DataFrame, *, buckets: int = 64)
     coded = cut_lineage(_ordered_unique_intake(
         reqs, products,
         [Unique("product_id", S.DUPLICATE_PRODUCT_ID), Unique("name", S.DUPLICATE_PRODUCT_NAME, fold=True)],
-        other, buckets,
+        other, buckets, finish_below, settle_at_once,
     ))
     outcomes = coded.select("seq", "product_id", _status(F.col("code")).alias("status"), "code")
     table = products.unionByName(coded.where(F.col("code").isNull()).select(*fields))
@@ -188,7 +192,8 @@ def canonical_gender(col: str = "gender") -> Column:
     return F.when(g == F.lit("Men"), F.lit("Men")).when(g == F.lit("Women"), F.lit("Women"))
 
 
-def add_customers(requests: DataFrame, customers: DataFrame, *, buckets: int = 64) -> IntakeResult:
+def add_customers(requests: DataFrame, customers: DataFrame, *, buckets: int = 64,
+                  finish_below: int = 100_000, settle_at_once: int = 5_000) -> IntakeResult:
     """Register new customers: id, name and phone must be new, gender Men or Women
     (stored in that spelling), id and gender present, lengths within limits."""
     reqs = distinct_by_seq(requests)
@@ -202,7 +207,7 @@ def add_customers(requests: DataFrame, customers: DataFrame, *, buckets: int = 6
         reqs, customers,
         [Unique("cust_id", S.DUPLICATE_CUSTOMER_ID), Unique("name", S.DUPLICATE_CUSTOMER_NAME, fold=True),
          Unique("phone", S.DUPLICATE_PHONE)],
-        other, buckets,
+        other, buckets, finish_below, settle_at_once,
     ))
     stored_gender = F.when(F.col("code").isNull(), canonical_gender())
     outcomes = coded.select("seq", "cust_id", _status(F.col("code")).alias("status"), "code",
