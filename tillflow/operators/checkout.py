@@ -239,23 +239,20 @@ def _reason_codes(
     # units of earlier accepted baskets. Accepted use and the points to
     # evaluate go through one running sum per product.
     probes = per_product.join(rejected, "seq", "left_semi").select(
-        "seq", "product_id", F.lit(0).cast("long").alias("_acc"), F.lit(True).alias("_probe"), "stock"
+        "seq", "product_id", F.lit(0).cast("long").alias("_acc"), F.lit(True).alias("_probe"), "stock",
+        F.col("use").alias("_sum_need"),
     )
     acc_use = per_product.join(accepted, "seq", "left_semi").select(
-        "seq", "product_id", F.col("use").alias("_acc"), F.lit(False).alias("_probe"), F.lit(None).cast("long").alias("stock")
+        "seq", "product_id", F.col("use").alias("_acc"), F.lit(False).alias("_probe"),
+        F.lit(None).cast("long").alias("stock"), F.lit(None).cast("long").alias("_sum_need"),
     )
     events = acc_use.unionByName(probes)
     available = (
         exclusive_running_sums(events, ["product_id"], "seq", {"_before": F.col("_acc")}, bucket_width=width)
         .where("_probe")
-        .select("seq", "product_id", (F.col("stock") - F.col("_before")).alias("available"))
-    )
-    needs = per_product.join(rejected, "seq", "left_semi").select("seq", "product_id", F.col("use").alias("_sum_need"))
-    rejected_items = (
-        items.join(rejected, "seq", "left_semi")
-        .join(available, ["seq", "product_id"], "left")
-        .join(needs, ["seq", "product_id"], "left")
+        .select("seq", "product_id", (F.col("stock") - F.col("_before")).alias("available"), "_sum_need")
     )
+    rejected_items = items.join(rejected, "seq", "left_semi").join(available, ["seq", "product_id"], "left")
     item_need = F.col("_sum_need") if stock_check == "basket" else F.col("quantity")
     item_code = (
         F.when(F.col("quantity").isNull(), F.lit(S.INVALID_QUANTITY))
