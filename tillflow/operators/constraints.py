@@ -158,12 +158,16 @@ def line_sums(lines: DataFrame) -> DataFrame:
 
 
 def check_header_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct stored header totals that differ from the sums over their lines."""
-    triples = headers.select("transaction_id", "total_quantity", "total_payment").distinct()
+    """Distinct stored header totals that differ from the sums over their lines.
+
+    Headers meet the per-sale line sums first and only mismatching rows are
+    made distinct; that distinct reuses the join's partitioning on the sale id.
+    """
+    triples = headers.select("transaction_id", "total_quantity", "total_payment")
     return triples.join(line_sums(lines), "transaction_id").where(
         ~F.col("total_quantity").eqNullSafe(F.col("line_quantity"))
         | ~F.col("total_payment").eqNullSafe(F.col("line_payment"))
-    )
+    ).distinct()
 
 
 CHECK_HEADER_TOTALS_SQL = """
@@ -208,11 +212,15 @@ def header_rule_code(id_length: int = S.ID_LENGTH) -> Column:
 
 def validate_headers(headers: DataFrame, customers: DataFrame, employees: DataFrame,
                      id_length: int = S.ID_LENGTH) -> DataFrame:
-    """Distinct stored headers that break an insert rule, with the first rule broken."""
-    distinct = headers.distinct()
-    flagged = _present(distinct, "cust_id", customers, "cust_id", "_cust_known")
+    """Distinct stored headers that break an insert rule, with the first rule broken.
+
+    Rules are applied to every row first; only the (few) failing rows are then
+    made distinct, so the whole header table is never shuffled for that.
+    """
+    flagged = _present(headers, "cust_id", customers, "cust_id", "_cust_known")
     flagged = _present(flagged, "employee_id", employees, "employee_id", "_emp_known")
-    return flagged.withColumn("code", header_rule_code(id_length)).where(F.col("code").isNotNull()).select(
+    failing = flagged.withColumn("code", header_rule_code(id_length)).where(F.col("code").isNotNull())
+    return failing.select(*headers.columns, "code").distinct().select(
         "transaction_id", "cust_id", "employee_id", "total_payment", "code"
     )
 
