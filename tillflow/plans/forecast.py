@@ -22,7 +22,8 @@ TRAILING_WEEKS = 8
 def daily_units(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """``(product_id, sale_date, units)`` over lines whose header has a date."""
     days = headers.where(F.col("date").isNotNull()).select("transaction_id", F.to_date("date").alias("sale_date"))
-    days = days.distinct()
+    # Partitioning by sale id serves both the distinct and the join: one shuffle.
+    days = days.repartition("transaction_id").distinct()
     per_sale = lines.groupBy("transaction_id", "product_id").agg(F.sum("quantity").alias("units"))
     return per_sale.join(days, "transaction_id").groupBy("product_id", "sale_date").agg(
         F.sum("units").alias("units")
