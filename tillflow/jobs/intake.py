@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.jobs.common import RunFolder, open_log, open_store
 from tillflow.operators import intake
