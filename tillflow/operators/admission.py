@@ -91,7 +91,9 @@ def admit(
         if remaining == 0:
             break
         if remaining <= (finish_below if rounds > 0 else min(finish_below, settle_at_once)):
-            decided.append(_settle_in_order(undecided, newly_accepted))
+            if newly_accepted is not None:
+                undecided = _fold_accepted(undecided, newly_accepted, width)
+            decided.append(_settle_in_order(undecided))
             break
         if rounds == 0 and width is None and hot_rows is not None:
             width = seq_bucket_width(undecided, ["kind", "key"], "seq", buckets, hot_rows)
@@ -142,44 +144,48 @@ def admit(
 _SETTLE_SCHEMA = "seq long, accepted boolean"
 
 
-def _settle_in_order(undecided: DataFrame, newly_accepted: DataFrame | None) -> DataFrame:
-    """Exact sequential decision of a size-checked remainder in one task."""
-    events = undecided.select("seq", "kind", "key", "need", "use", "best", F.lit(True).alias("_open"))
-    if newly_accepted is not None:
-        events = events.unionByName(
-            newly_accepted.select(
-                "seq", "kind", "key", F.lit(None).cast("long").alias("need"), "use",
-                F.lit(None).cast("long").alias("best"), F.lit(False).alias("_open"),
-            )
-        )
+def _fold_accepted(undecided: DataFrame, newly_accepted: DataFrame, width: int | None) -> DataFrame:
+    """Subtract the use of just-accepted earlier claims from each undecided claim's
+    ``best``, with the same distributed running sums as a round."""
+    events = undecided.select(
+        "seq", "kind", "key", "need", "use", "best", F.lit(0).cast("long").alias("_acc"), F.lit(True).alias("_open")
+    ).unionByName(newly_accepted.select(
+        "seq", "kind", "key", F.lit(None).cast("long").alias("need"), "use",
+        F.lit(None).cast("long").alias("best"), F.col("use").alias("_acc"), F.lit(False).alias("_open"),
+    ))
+    summed = exclusive_running_sums(events, ["kind", "key"], "seq", {"_acc_before": F.col("_acc")},
+                                    bucket_width=width)
+    return cut_lineage(summed.where("_open").select(
+        "seq", "kind", "key", "need", "use", (F.col("best") - F.col("_acc_before")).alias("best")
+    ))
+
+
+def _settle_in_order(undecided: DataFrame) -> DataFrame:
+    """Exact sequential decision of a size-checked remainder in one task; every
+    claim's ``best`` already reflects all accepted use before it."""
+    events = undecided.select("seq", "kind", "key", "need", "use", "best")
 
     def settle(pdf):
-        # Open rows are undecided claims; closed rows are accepted use not yet
-        # folded into ``best``. Requests are decided one at a time by seq.
+        # Requests are decided one at a time by seq; ``used`` holds what the
+        # remainder's own accepted requests took from each resource.
         import numpy
         import pandas
 
         pdf = pdf.sort_values("seq", kind="stable")
         seqs = pdf["seq"].to_numpy()
-        res, _ = pandas.factorize(pdf["kind"] + "\x1f" + pdf["key"])
-        need = pdf["need"].fillna(0).to_numpy(dtype="int64")
-        best = pdf["best"].fillna(0).to_numpy(dtype="int64")
+        res, uniques = pandas.factorize(pdf["kind"] + "\x1f" + pdf["key"])
+        need = pdf["need"].to_numpy(dtype="int64")
+        best = pdf["best"].to_numpy(dtype="int64")
         use = pdf["use"].to_numpy(dtype="int64")
-        is_open = pdf["_open"].to_numpy()
-        used = numpy.zeros(len(_) if len(res) else 0, dtype="int64")
+        used = numpy.zeros(len(uniques), dtype="int64")
         cuts = numpy.flatnonzero(numpy.diff(seqs)) + 1
         starts = numpy.concatenate(([0], cuts)).tolist() if len(seqs) else []
         ends = numpy.concatenate((cuts, [len(seqs)])).tolist() if len(seqs) else []
         out_seq, out_ok = [], []
         for s, e in zip(starts, ends):
-            ok = True
-            if is_open[s]:
-                for i in range(s, e):
-                    if need[i] > best[i] - used[res[i]]:
-                        ok = False
-                        break
-                out_seq.append(int(seqs[s]))
-                out_ok.append(ok)
+            ok = all(need[i] <= best[i] - used[res[i]] for i in range(s, e))
+            out_seq.append(int(seqs[s]))
+            out_ok.append(ok)
             if ok:
                 for i in range(s, e):
                     used[res[i]] += use[i]
