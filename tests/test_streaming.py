@@ -69,14 +69,17 @@ def test_streamed_reports_match_written_sales(spark, data_dir, work):
     _split_log(src, "checkout_requests", 2, f"{work}/log")
     log = sj.stream_checkout(spark, f"{work}/log", open_store(spark, src), sj.StreamRun.under(f"{work}/run"),
                              files_per_batch=1)
-    headers = log.read_all("headers", S.TXN_HEADERS)
     daily = {r.sale_date: (r.transaction_count, r.units_sold, r.revenue)
              for r in log.read_last("daily_sales", sj.DAILY).collect()}
+    requested = {r.seq: r.date for r in read_log(spark, src, "checkout_requests").collect()}
     expected = {}
-    for h in headers.collect():
-        d = h.date.date() if h.date else None
+    for o in log.read_all("outcomes", sj.CHECKOUT_OUTCOMES).collect():
+        if o.status != "accepted":
+            continue
+        d = requested[o.seq].date() if requested[o.seq] else None
         n, u, r = expected.get(d, (0, 0, 0))
-        expected[d] = (n + 1, u + h.total_quantity, r + h.total_payment)
+        expected[d] = (n + 1, u + o.total_quantity, r + o.total_payment)
+    assert None in expected
     assert daily == expected
     per_product = {r.product_id: (r.units_sold, r.revenue) for r in log.read_last("product_sales", sj.PRODUCT_TOTALS).collect()}
     lines = log.read_all("lines", sj.CHECKOUT_LINES).collect()
