@@ -24,6 +24,10 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# The private folder of each local application that names no shared one.
+_private_dirs: dict[str, str] = {}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tillflow") -> SparkSession:
     """A local session for tests and small runs; clusters configure their own."""
     builder = (
@@ -53,8 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="tillflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _private_dirs.get(spark.sparkContext.applicationId) or tempfile.mkdtemp(prefix="tillflow-")
+        _private_dirs[spark.sparkContext.applicationId] = root
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
