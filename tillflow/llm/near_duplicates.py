@@ -8,10 +8,12 @@ every pair up to that distance. (A pair at similarity 0.8 lies beyond it with pr
 2 in 10,000, a closer one less often.)
 
 Documents with equal sets are one *set* from the start. Sets under a common key aren't
-paired with one another; a few of them, the centres, are compared with the rest, and only
-across groups not yet connected. Each round takes eight times as many centres, until no
-key holds two groups with anything left to compare. Links count only if the full sets
-confirm them.
+paired with one another: each is compared with the smallest one it meets. That connects
+nearly everything. Where a key still holds several groups, its sets are indexed once more,
+under their rarest shingles; two sets similar enough have one of these in common for
+certain, while copies that were edited too much mostly have none. Under these keys a few
+sets, the centres, are compared with those of other groups, eight times as many in each
+round, until nothing is left to compare. Links count only if the full sets confirm them.
 
 Defined results: a text without words has no shingles and is a group of its own; rows that
 repeat a doc_id are separate documents; a null doc_id is its group's last choice; columns
@@ -88,33 +90,51 @@ def _list_sets(width: int):
     return list_sets
 
 
-def shared_keys(sets: DataFrame) -> DataFrame:
-    """``(key, set_id)`` for every signature key that two or more of ``sets`` have."""
-    dealt, shards = blocks.in_blocks(sets.select("set_id", "signature"), by="set_id")
+def _signature_keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Every signature key of the table's sets, and the row of each."""
+    keys = signature_keys(np.concatenate(blocks.arrays(table["signature"], np.uint16)).reshape(-1, SIGNATURE))
+    return keys.ravel(), np.repeat(np.arange(len(keys)), keys.shape[1])
 
-    def keys_of(table: pa.Table) -> np.ndarray:
-        values = np.concatenate(blocks.arrays(table["signature"], np.uint16)).reshape(-1, SIGNATURE)
-        return signature_keys(values)
+
+def _shingles_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Every shingle of the table's sets, and the row of each."""
+    sets = blocks.arrays(table["shingles"], np.uint64)
+    return np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+
+
+def shared_keys(sets: DataFrame, keys_of, percent: int | None = None) -> DataFrame:
+    """``(key, set_id)`` for every key that two or more of ``sets`` have.
+
+    With ``percent``, only for the rarest keys of each set, as many as it takes for two sets
+    of that similarity to have one of them in common for certain.
+    """
+    dealt, shards = blocks.in_blocks(sets, by="set_id")
 
     def send(table: pa.Table) -> pa.Table:
-        keys, counts = np.unique(keys_of(table), return_counts=True)
-        return blocks.pieces(table["block"][0].as_py(), shards, keys, np.minimum(counts, 2).astype(np.uint8))
+        keys, counts = np.unique(keys_of(table)[0], return_counts=True)
+        return blocks.pieces(table["block"][0].as_py(), shards, keys, counts)
 
     def answer(table: pa.Table) -> pa.Table:
         asked = blocks.arrays(table["keys"], np.uint64)
-        keys, counts = np.concatenate(asked), np.concatenate(blocks.arrays(table["first"], np.uint8))
-        distinct, which = np.unique(keys, return_inverse=True)
-        shared = (np.bincount(which, weights=counts) > 1)[which].astype(np.uint8)
-        replies = [part.tobytes() for part in np.split(shared, np.cumsum([len(a) for a in asked])[:-1])]
+        _, which = np.unique(np.concatenate(asked), return_inverse=True)
+        total = np.bincount(which, weights=np.concatenate(blocks.arrays(table["first"], np.int64))).astype(np.uint32)
+        replies = [part.tobytes() for part in np.split(total[which], np.cumsum([len(a) for a in asked])[:-1])]
         none = [None] * len(replies)
         return blocks.message(table["block"].to_pylist(), table["shard"], none, replies, none)
 
     def keep(table: pa.Table, replies: pa.Table) -> pa.Table:
-        keys = keys_of(table)
+        keys, row = keys_of(table)
         distinct, which = np.unique(keys, return_inverse=True)
-        shared = blocks.in_key_order(distinct, shards, replies, np.uint8)[which.reshape(keys.shape)] == 1
-        ids = np.broadcast_to(table["set_id"].to_numpy()[:, None], keys.shape)
-        return pa.table({"key": keys[shared].view(np.int64), "set_id": ids[shared]})
+        count = blocks.in_key_order(distinct, shards, replies, np.uint32)[which]
+        if percent is not None:
+            order = np.lexsort((keys, count, row))
+            keys, row, count = keys[order], row[order], count[order]
+            size = np.bincount(row)
+            place = np.arange(len(row)) - (np.cumsum(size) - size)[row]
+            rare = place <= (size - -(-size * percent // 100))[row]
+            keys, row, count = keys[rare], row[rare], count[rare]
+        shared = count > 1
+        return pa.table({"key": keys[shared].view(np.int64), "set_id": table["set_id"].to_numpy()[row[shared]]})
 
     found = dealt.groupBy("block").applyInArrow(send, blocks.MESSAGE).groupBy("shard").applyInArrow(answer, blocks.MESSAGE)
     return dealt.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(keep, "key long, set_id long")
@@ -177,21 +197,27 @@ def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
     return stored(moved.select("set_id", F.coalesce("component", "label").alias("label")))
 
 
-def group_sets(sets: DataFrame, members: DataFrame, confirm: Confirmer) -> DataFrame:
+def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``members``, with labels, whose key holds more than one group."""
+    labelled = members.join(labels, "set_id")
+    mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    return stored(labelled.join(mixed.select("key"), "key"))
+
+
+def group_sets(members: DataFrame, confirm: Confirmer) -> DataFrame:
     """``(set_id, label)`` for all sets in ``members``: similar sets, directly or through
     others, share a label."""
     labels = members.select("set_id").distinct().withColumn("label", F.col("set_id"))
     first = members.groupBy("key").agg(F.min("set_id").alias("centre"))
     nearest = members.join(first, "key").groupBy(F.col("set_id").alias("b")).agg(F.min("centre").alias("a"))
     labels = _relabel(labels, confirm(nearest.where("a <> b")))
+    left = _undecided(members, labels).select("set_id").distinct()
+    if left.isEmpty():
+        return labels
+    members = stored(shared_keys(confirm.full.join(left, "set_id", "left_semi"), _shingles_of, confirm.percent))
     centres = 1
-    while True:
+    while not (open_ := _undecided(members, labels)).isEmpty():
         centres *= CENTRES_PER_ROUND
-        labelled = members.join(labels, "set_id")
-        mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        open_ = stored(labelled.join(mixed.select("key"), "key"))
-        if open_.isEmpty():
-            return labels
         lot = F.pmod(F.xxhash64(F.lit(centres), "set_id"), F.lit(centres))
         chosen = open_.groupBy("key", lot.alias("lot")).agg(F.min_by(F.struct("set_id", "label"), "set_id").alias("c"))
         chosen = chosen.select("key", F.col("c.set_id").alias("centre"), F.col("c.label").alias("centre_label"))
@@ -199,8 +225,9 @@ def group_sets(sets: DataFrame, members: DataFrame, confirm: Confirmer) -> DataF
         pairs = pairs.select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct()
         labels = _relabel(labels, confirm(pairs))
         # A centre has met all others under its key.
-        members = stored(open_.select("key", "set_id").join(
-            chosen.select("key", F.col("centre").alias("set_id")), ["key", "set_id"], "left_anti"))
+        members = open_.select("key", "set_id").join(
+            chosen.select("key", F.col("centre").alias("set_id")), ["key", "set_id"], "left_anti")
+    return labels
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -210,11 +237,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = PE
     signed = stored(docs.mapInArrow(_sign(width), "doc_id long, n_shingles long, set_id long, signature binary"))
     sets = stored(signed.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")))
-    members = stored(shared_keys(sets))
+    members = stored(shared_keys(sets.select("set_id", "signature"), _signature_keys_of))
     needed = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").select(F.col("doc_id").alias("_id"))
     full = stored(docs.join(needed, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select("text").mapInArrow(
         _list_sets(width), "set_id long, shingles binary"))
-    labels = group_sets(sets, members, Confirmer(sets, full, percent))
+    labels = group_sets(members, Confirmer(sets, full, percent))
     labelled = signed.drop("signature").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     labelled = stored(labelled.select("doc_id", "n_shingles", "label"))
     smallest = stored(labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest")))
