@@ -221,3 +221,23 @@ def test_direct_product_insert_skips_intake_rules(spark, store):
     got = {r.seq: (r.status, r.code) for r in intake.append_products(reqs, store.products).outcomes.collect()}
     assert got == {1: ("appended", None), 2: ("rejected", "DUPLICATE_KEY"),
                    3: ("rejected", "NULL_VALUE"), 4: ("rejected", "OUT_OF_RANGE")}
+
+
+def test_very_large_quantities_only_reject_their_own_basket(spark, store):
+    most = str(2**63 - 1)
+    out, _ = run(spark, store, [
+        ("T2001", "P0004", most), ("T2002", "P0004", "1"), ("T2003", "P0004,P0004", f"{most},{most}"),
+    ])
+    assert [o.code for o in out] == ["INSUFFICIENT_STOCK", None, "INSUFFICIENT_STOCK"]
+
+
+def test_quantities_are_digits_to_the_very_end(spark):
+    rows = basket_items(checkout_rows(spark, [(1, "T1", "C", "E", "Cash", "P1,P2", "3\n,4", DAY1)])).collect()
+    assert {r.product_id: r.quantity for r in rows} == {"P1": None, "P2": 4}
+
+
+def test_terms_are_cut_before_lower_casing(spark):
+    from tillflow.functions.text import search_terms
+
+    row = spark.createDataFrame([("İstanbul Tea",)], "name string").select(search_terms("name").alias("t")).first()
+    assert row.t == ["i̇stanbul", "tea"]

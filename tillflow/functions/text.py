@@ -50,7 +50,8 @@ def search_terms(col: str | Column, stopwords: tuple[str, ...] = STOPWORDS,
     between ``min_len`` and ``max_len`` characters, and not stopwords.
     """
     c = F.col(col) if isinstance(col, str) else col
-    tokens = F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0)
+    # Lower-casing can split a letter in two, so terms are cut out first.
+    tokens = F.transform(F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), 0), F.lower)
     stop = F.array(*[F.lit(w) for w in stopwords]) if stopwords else F.array().cast("array<string>")
     return F.filter(
         tokens,
@@ -61,4 +62,4 @@ def search_terms(col: str | Column, stopwords: tuple[str, ...] = STOPWORDS,
 def digits_only(col: str | Column) -> Column:
     """The value as a whole number if it is one or more ASCII digits, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast("bigint"))

@@ -72,7 +72,7 @@ def admit(
     """
     claims = claims.select(*CLAIM_COLUMNS)
     per_resource = claims.groupBy("kind", "key").agg(
-        F.min("capacity").alias("_cap"), F.sum("use").alias("_total")
+        F.min("capacity").alias("_cap"), F.sum(F.col("use").cast("decimal(38,0)")).alias("_total")
     )
     contended = per_resource.where(F.col("_total") > F.col("_cap")).select("kind", "key")
     undecided = cut_lineage(

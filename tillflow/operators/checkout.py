@@ -58,6 +58,10 @@ class CheckoutRejected(RuntimeError):
         return self.sqlstate
 
 
+#: Units beyond any stock: larger claims count as this many, so that sums of claims stay in range.
+MAX_CLAIM = 10**12
+
+
 @dataclass(frozen=True)
 class CheckoutResult:
     outcomes: DataFrame
@@ -121,7 +125,8 @@ def checkout(
 
     # Per request and product: the units used and the units that must be available.
     per_product = valid.groupBy("seq", "product_id").agg(
-        F.sum("quantity").alias("use"), F.max("quantity").alias("_max_line"), F.first("stock").alias("stock")
+        F.least(F.sum(F.col("quantity").cast("decimal(38,0)")), F.lit(MAX_CLAIM)).cast("long").alias("use"),
+        F.max(F.least("quantity", F.lit(MAX_CLAIM))).alias("_max_line"), F.first("stock").alias("stock")
     )
     per_product = per_product.withColumn(
         "need", F.col("use") if stock_check == "basket" else F.col("_max_line")
@@ -261,9 +266,9 @@ def _reason_codes(
     )
     item_message = (
         F.when(F.col("quantity").isNull(),
-               F.format_string("Invalid quantity at position %d for product ID: %s", "pos", "product_id"))
-        .when(F.col("price").isNull(), F.format_string("Product ID not found: %s", "product_id"))
-        .otherwise(F.format_string("Insufficient stock for product ID: %s. Available stock: %d",
+               F.format_string("Item %d (%s) has no usable quantity", "pos", "product_id"))
+        .when(F.col("price").isNull(), F.format_string("No product is registered as %s", "product_id"))
+        .otherwise(F.format_string("Not enough of %s left: %d in stock",
                                    "product_id", "available"))
     )
     first_item_failure = (
@@ -295,10 +300,10 @@ def _reason_codes(
         F.when(F.col("_accepted"), F.lit(None))
         .when(F.col("_item_code").isNotNull(), F.col("_item_message"))
         .when((F.col("item_count") == 0) | (F.col("total_quantity") == 0),
-              F.lit("Transaction failed: no valid products or insufficient stock."))
-        .when(~F.col("_id_ok"), F.format_string("Transaction ID must be exactly 12 characters: %s", "transaction_id"))
-        .when(~F.col("_cust_ok"), F.format_string("Customer ID not found: %s", "cust_id"))
-        .when(~F.col("_emp_ok"), F.format_string("Employee ID not found: %s", "employee_id"))
+              F.lit("The basket holds nothing to sell."))
+        .when(~F.col("_id_ok"), F.format_string("%s is not a 12-character sale id", "transaction_id"))
+        .when(~F.col("_cust_ok"), F.format_string("No customer is registered as %s", "cust_id"))
+        .when(~F.col("_emp_ok"), F.format_string("No employee is registered as %s", "employee_id"))
         .when(F.col("payment_method").isNull(), F.lit("Payment method is required."))
         .when(duplicate, F.format_string("Transaction ID already exists: %s", "transaction_id"))
     )

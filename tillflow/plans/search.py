@@ -32,7 +32,8 @@ def _stopword_list() -> str:
 
 POSTINGS_SQL = f"""
 SELECT term, product_id, COUNT(*) AS tf FROM (
-  SELECT product_id, unnest(regexp_extract_all(lower(name), '[\\p{{L}}\\p{{N}}_]+')) AS term FROM products)
+  SELECT product_id, lower(word) AS term FROM (
+    SELECT product_id, unnest(regexp_extract_all(name, '[\\p{{L}}\\p{{N}}_]+')) AS word FROM products))
 WHERE length(term) BETWEEN {MIN_TOKEN} AND {MAX_TOKEN} AND term NOT IN ({_stopword_list()})
 GROUP BY term, product_id
 """
