@@ -29,7 +29,9 @@ from tillflow.llm.samples import labelled_sample
 from tillflow.llm.tables import documents
 
 #: Rows per class that the models are fitted on.
-TRAINING_ROWS = {1: 5000, 0: 10000}
+TRAINING_ROWS = {1: 5000, 0: 7000}
+#: One training text in so many is kept for the curve from evidence to score.
+CALIBRATION_SHARE = 4
 CONTEXT = 5
 DISCOUNT = 0.75
 #: Share of a toxic text's words that the toxic model speaks for.
@@ -97,13 +99,27 @@ class ToxicityModel:
 
     def score(self, chunk: packed.Chunk) -> np.ndarray:
         evidence = self.evidence(chunk)
-        return np.where(np.isnan(evidence), 0, 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.bias, -50, 50))))
+        return np.where(np.isnan(evidence), 0, 1 / (1 + np.exp(-np.clip(self.slope * _scaled(evidence) + self.bias, -50, 50))))
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel | None:
-    """The two models over labelled texts; None unless both classes occur."""
+    """The two models over labelled texts, or None unless both classes occur. The curve comes
+    from texts that a first pair of models hasn't seen: of its own texts a model is too sure."""
     if toxic.all() or not toxic.any():
         return None
+    model = count_letters(texts, toxic)
+    unseen = np.arange(len(toxic)) % CALIBRATION_SHARE == 0
+    first, told = model, np.ones(len(toxic), dtype=bool)
+    if len(set(toxic[unseen])) == len(set(toxic[~unseen])) == 2:
+        first, told = count_letters(texts.filter(pa.array(~unseen)), toxic[~unseen]), unseen
+    evidence = np.concatenate([first.evidence(chunk) for chunk in packed.chunks(texts.filter(pa.array(told)), SCORE_CHUNK)])
+    there = ~np.isnan(evidence)
+    model.slope, model.bias = _logistic_curve(evidence[there], toxic[told][there])
+    return model
+
+
+def count_letters(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
+    """The two models, still without their curve."""
     spelled, hashes, n_toxic, n_all = [], [], [], []
     for chunk in packed.chunks(texts, SCORE_CHUNK):
         starts, ends, first = chunk.words()
@@ -133,11 +149,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel | None:
         seen = np.maximum(count - DISCOUNT, 0) / np.maximum(total[where], 1)
         ratio += sign * np.log(seen + rest[where] * shared)
         left += sign * np.log(rest)
-    model = ToxicityModel(HashTable(grams, ratio, np.nan), HashTable(context, left, 0.0), 1.0, 0.0)
-    evidence = np.concatenate([model.evidence(chunk) for chunk in packed.chunks(texts, SCORE_CHUNK)])
-    there = ~np.isnan(evidence)
-    model.slope, model.bias = _logistic_curve(evidence[there], toxic[there])
-    return model
+    return ToxicityModel(HashTable(grams, ratio, np.nan), HashTable(context, left, 0.0), 1.0, 0.0)
 
 
 def _shared_probability(grams: np.ndarray) -> np.ndarray:
@@ -159,8 +171,15 @@ def _shared_probability(grams: np.ndarray) -> np.ndarray:
     return below
 
 
-def _logistic_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+def _scaled(evidence: np.ndarray) -> np.ndarray:
+    """Evidence by order of magnitude: a single toxic word in a hundred already weighs much
+    more than all that chance leaves in ordinary texts."""
+    return np.log(np.maximum(evidence, 0) + 1e-3)
+
+
+def _logistic_curve(evidence: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and bias of the logistic curve through the labelled evidence, by Newton's method."""
+    x = _scaled(evidence)
     scale = x.std() or 1.0
     design = np.column_stack([x / scale, np.ones(len(x))])
     w = np.zeros(2)
