@@ -75,8 +75,10 @@ class Forest:
                     high[tree] = np.searchsorted(own, asked | below, side="right")
             full = np.flatnonzero(((high - low).sum(axis=0) >= enough) | (length == 0))
             for q in full:
-                met = [order[a:b] for order, a, b in zip(self.order, low[:, q], high[:, q])]
-                found[open_[q]] = np.unique(np.concatenate(met))
+                met = np.zeros(n, dtype=bool)
+                for order, a, b in zip(self.order, low[:, q], high[:, q]):
+                    met[order[a:b]] = True
+                found[open_[q]] = np.flatnonzero(met)
             open_ = np.delete(open_, full)
             if not len(open_):
                 break
@@ -110,7 +112,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
             wanted, asking = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
             for query, vector, met in zip(wanted, asking, Forest(matrix).candidates(asking, CANDIDATES)):
                 met = met[ids[met] != query]
-                score = np.einsum("ij,j->i", matrix[met], vector)
+                score = matrix[met] @ vector
+                if len(met) > k:  # only those that reach the k-th best, ties included
+                    best = score >= np.partition(score, -k)[-k]
+                    met, score = met[best], score[best]
                 best = np.lexsort((ids[met], -score))[:k]
                 for column, values in zip(out, (np.full(len(best), query), ids[met[best]], score[best])):
                     column.append(values)
