@@ -58,9 +58,8 @@ def test_intake_logs_equal_sequential(spark, data_dir):
     assert got == add_customers_model(q("customer_requests"), q("customers"))
 
 
-@pytest.mark.parametrize("seed,finish_below,hot_rows", [(1, 100_000, 2_000_000), (2, 100_000, 2_000_000),
-                                                        (3, 0, 2_000_000), (4, 0, 1)])
-def test_random_contended_batches(spark, seed, finish_below, hot_rows):
+@pytest.mark.parametrize("seed,range_rows", [(1, 250_000), (2, 250_000), (3, 40), (4, 5)])
+def test_random_contended_batches(spark, seed, range_rows):
     rnd = random.Random(seed)
     products = [(f"P{i:04d}", f"Barang {i}", "Umum", 1000 + i, rnd.randint(0, 12)) for i in range(6)]
     store = store_of(spark, [("C0001", "Budi", "1", "Men", "x")], [("E0001", "Rina", "Kasir", "1", "x")], products)
@@ -75,7 +74,7 @@ def test_random_contended_batches(spark, seed, finish_below, hot_rows):
     for mode in ("basket", "per_line"):
         result = co.checkout(requests, store.products, store.customers, store.employees,
                              store.txn_headers.select("transaction_id"), now=DAY1, id_length=5, stock_check=mode,
-                             finish_below=finish_below, hot_rows=hot_rows, buckets=7)
+                             range_rows=range_rows)
         got = {r.seq: (r.status, r.code, r.total_quantity, r.total_payment) for r in result.outcomes.collect()}
         model_reqs = [dict(zip(S.CHECKOUT_REQUESTS.fieldNames(), r)) for r in rows]
         prices = {p[0]: (p[3], p[4]) for p in products}
@@ -119,8 +118,8 @@ def test_bucketed_running_sums_equal_plain_ones(spark):
     rnd = random.Random(11)
     rows = [(rnd.choice(["hot", "hot", "hot", "a", "b"]), seq, rnd.randint(-3, 9)) for seq in range(1, 3001)]
     frame = spark.createDataFrame(rows, "key string, seq long, v long")
-    plain = exclusive_running_sums(frame, ["key"], "seq", {"before": F.col("v")})
-    bucketed = exclusive_running_sums(frame, ["key"], "seq", {"before": F.col("v")}, bucket_width=97)
+    plain = exclusive_running_sums(frame, ["key"], "seq", {"before": F.col("v")}, 10**9)
+    bucketed = exclusive_running_sums(frame, ["key"], "seq", {"before": F.col("v")}, 97)
     got = sorted(map(tuple, bucketed.collect()))
     assert sorted(map(tuple, plain.collect())) == got
     totals, expected = {}, []
@@ -130,8 +129,8 @@ def test_bucketed_running_sums_equal_plain_ones(spark):
     assert got == sorted(expected)
 
 
-@pytest.mark.parametrize("seed,finish_below", [(5, 100_000), (6, 0)])
-def test_random_intake_with_heavy_collisions(spark, seed, finish_below):
+@pytest.mark.parametrize("seed", [5, 6])
+def test_random_intake_with_heavy_collisions(spark, seed):
     """Small pools of ids, names (with case and accent variants) and phones make
     many requests compete; made-up values, not real people."""
     from tests.sequential import add_customers_model, add_products_model
@@ -144,8 +143,7 @@ def test_random_intake_with_heavy_collisions(spark, seed, finish_below):
     rows = [(seq, rnd.choice(["C0001", "C0002", "C0003", "C0004", None]), rnd.choice(names),
              rnd.choice(["1", "3", "4", "5", None]), rnd.choice(genders), "x") for seq in range(1, 151)]
     customers = df(spark, stored, S.CUSTOMERS)
-    tuning = {"finish_below": finish_below, "settle_at_once": finish_below}
-    result = intake.add_customers(df(spark, rows, S.CUSTOMER_REQUESTS), customers, **tuning)
+    result = intake.add_customers(df(spark, rows, S.CUSTOMER_REQUESTS), customers)
     got = {r.seq: (r.status, r.code, r.gender) for r in result.outcomes.collect()}
     fields = S.CUSTOMER_REQUESTS.fieldNames()
     expected = add_customers_model([dict(zip(fields, r)) for r in rows],
@@ -155,8 +153,24 @@ def test_random_intake_with_heavy_collisions(spark, seed, finish_below):
     products = [("P0001", "Kopi", "Minuman", 10, 5)]
     rows = [(seq, rnd.choice(["P0001", "P0002", "P0003", None]), rnd.choice(["Kopi", "KÓPI", "Teh", "teh", "Susu"]),
              "Minuman", rnd.choice([10, 0, None]), rnd.choice([5, -1, None])) for seq in range(1, 151)]
-    result = intake.add_products(df(spark, rows, S.PRODUCT_REQUESTS), df(spark, products, S.PRODUCTS), **tuning)
+    result = intake.add_products(df(spark, rows, S.PRODUCT_REQUESTS), df(spark, products, S.PRODUCTS))
     got = {r.seq: (r.status, r.code) for r in result.outcomes.collect()}
     expected = add_products_model([dict(zip(S.PRODUCT_REQUESTS.fieldNames(), r)) for r in rows],
                                   [dict(zip(S.PRODUCTS.fieldNames(), p)) for p in products])
     assert got == expected
+
+
+def test_long_chains_of_dependent_requests(spark):
+    """Request i needs what request i - 1 also wants: each decision hangs on the one before,
+    either over one resource or from resource to resource."""
+    from tillflow.operators.admission import admit
+
+    one = [(i, "stock", "P", 100, 1 + i * 7 % 5, 1 + i * 7 % 5) for i in range(300)]
+    claims = one + [(1000 + i, "link", str(i + d), 1, 1, 1) for i in range(12) for d in (0, 1)]
+    frame = spark.createDataFrame(claims, "seq long, kind string, key string, capacity long, need long, use long")
+    got = {r.seq: r.accepted for r in admit(frame.select("seq").distinct(), frame, range_rows=50).collect()}
+    left, expected = 100, {}
+    for seq, _, _, _, need, _ in one:
+        expected[seq] = need <= left
+        left -= need if expected[seq] else 0
+    assert got == expected | {1000 + i: i % 2 == 0 for i in range(12)}

@@ -2,10 +2,10 @@
 
 A plain ``Window.partitionBy(key).orderBy(seq)`` sends every row of a key to
 one task, so a product on a tenth of all sale lines becomes one straggler.
-``exclusive_running_sums`` splits each key into ranges of ``seq`` buckets:
-bucket totals are aggregated map-side, their prefix is taken over the (small)
-table of buckets, and the running sum inside a bucket is a window over
-(key, bucket). ``with_global_rank`` numbers sorted rows without funnelling
+``exclusive_running_sums`` splits each key into ranges of ``seq``: the totals
+of ranges are aggregated map-side, their prefix is taken over the (small)
+table of ranges, and the running sum inside a range is a window over
+(key, range). ``with_global_rank`` numbers sorted rows without funnelling
 them through one partition.
 """
 
@@ -21,59 +21,49 @@ from tillflow.session import shared_dir
 
 _EARLIER = (Window.unboundedPreceding, -1)
 
+#: Rows of one key that a task takes, when ``seq`` is evenly spread.
+RANGE_ROWS = 250_000
+
 log = logging.getLogger(__name__)
 
 
-def seq_bucket_width(df: DataFrame, keys: list[str], order: str, buckets: int, hot_rows: int) -> int | None:
-    """Bucket width for :func:`exclusive_running_sums`, or None when no key of ``df``
-    has more than ``hot_rows`` rows and one task per key is cheap enough.
+def range_width(df: DataFrame, order: str, range_rows: int = RANGE_ROWS) -> int:
+    """Width of the ranges of ``order`` that :func:`exclusive_running_sums` works in.
 
-    The width cuts the span of ``order`` into about ``buckets`` ranges. One
-    small aggregate returns to the driver.
+    The number of ranges follows the row count of ``df``, so one range holds about
+    ``range_rows`` rows even of a key that has them all. One row returns to the driver.
     """
-    row = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-        .agg(F.max("_n").alias("n"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi"))
-        .first()
-    )
-    if row is None or row["n"] is None or row["n"] <= hot_rows:
-        return None
-    return max(1, (row["hi"] - row["lo"]) // max(1, buckets) + 1)
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    if row["lo"] is None:
+        return 1
+    return (row["hi"] - row["lo"]) // (row["n"] // range_rows + 1) + 1
+
+
+def range_of(order: str, width: int) -> Column:
+    """The range a row belongs to; rows without an ``order`` value come first."""
+    return F.coalesce(F.expr(f"`{order}` div {int(width)}"), F.lit(-(2**63)))
 
 
 def exclusive_running_sums(
-    df: DataFrame,
-    keys: list[str],
-    order: str,
-    sums: dict[str, Column],
-    bucket_width: int | None = None,
+    df: DataFrame, keys: list[str], order: str, sums: dict[str, Column], width: int
 ) -> DataFrame:
     """Add, per output name, the sum of its value over earlier rows of the same keys.
 
     Earlier means a smaller ``order`` value; ``order`` must be unique within a
-    key. Keys must not be null. With ``bucket_width`` set, a hot key is spread
-    over ``order // bucket_width`` buckets, so no task holds all its rows.
+    key. Keys must not be null. Every key is spread over ranges of ``width``
+    (see :func:`range_width`), so no task holds all rows of a hot one.
     """
     cols = df.columns
-    if not bucket_width:
-        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(*_EARLIER)
-        return df.select(*cols, *[F.coalesce(F.sum(v).over(w), F.lit(0)).alias(n) for n, v in sums.items()])
-
-    staged = df.select(
-        *cols,
-        F.expr(f"`{order}` div {int(bucket_width)}").alias("_bucket"),
-        *[v.alias(f"_v_{n}") for n, v in sums.items()],
-    )
-    totals = staged.groupBy(*keys, "_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
-    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(*_EARLIER)
+    staged = df.select(*cols, range_of(order, width).alias("_range"), *[v.alias(f"_v_{n}") for n, v in sums.items()])
+    totals = staged.groupBy(*keys, "_range").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(*_EARLIER)
     offsets = totals.select(
-        *keys, "_bucket", *[F.coalesce(F.sum(f"_t_{n}").over(wb), F.lit(0)).alias(f"_o_{n}") for n in sums]
+        *keys, "_range", *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums]
     )
-    wr = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(*_EARLIER)
-    joined = staged.join(offsets, [*keys, "_bucket"], "inner")
-    return joined.select(
+    within = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(*_EARLIER)
+    return staged.join(offsets, [*keys, "_range"]).select(
         *cols,
-        *[(F.col(f"_o_{n}") + F.coalesce(F.sum(f"_v_{n}").over(wr), F.lit(0))).alias(n) for n in sums],
+        *[(F.col(f"_o_{n}") + F.coalesce(F.sum(f"_v_{n}").over(within), F.lit(0))).alias(n) for n in sums],
     )
 
 

@@ -13,37 +13,37 @@ Each claim is ``(seq, kind, key, capacity, need, use)``: the request needs
 (``need <= use``). ``capacity`` may differ per claim, e.g. when stock was
 raised by restocks between requests.
 
-The decision is a fixpoint over rounds, each a few shuffles:
+Resources whose total use fits their smallest capacity can never refuse
+anyone; their claims are dropped up front. The rest is a fixpoint over rounds:
 
-1. Resources whose total use fits their smallest capacity can never refuse
-   anyone; their claims are dropped up front.
-2. For each undecided claim, ``best`` is its capacity less the use of earlier
+1. For each undecided claim, ``best`` is its capacity less the use of earlier
    accepted claims and ``worst`` is ``best`` less the use of earlier
    undecided claims.
-3. A request with a claim ``need > best`` is rejected; a request whose claims
-   all have ``need <= worst`` is accepted; the rest stay undecided.
+2. Each resource's claims are walked in order of ``seq``. A request with a
+   claim ``need > best`` is rejected, which returns its use to the ``worst`` of
+   later claims; a request whose claims all have ``need <= worst`` is accepted,
+   which takes its use from the ``best`` of later claims. A chain of decisions
+   about one resource therefore ends within one round; another round is needed
+   only where a decision about one resource affects another.
 
 The earliest undecided request always has ``best == worst``, so every round
-decides at least one request; in practice most are decided in the first.
-Each round is checkpointed to the shared folder, and only a row count
-returns to the driver.
-
-Near the point where a product runs out, decisions chain one after another
-and later rounds each settle only a few requests. Once the undecided claims
-number at most ``finish_below`` (an exact count), they are settled in one
-sequential pass inside a single Arrow-batched task; that task's input is
-bounded by the check, never by the data size.
+decides at least one request. Running sums and walks work on ranges of ``seq``
+within a resource, as many as the number of claims asks for, and a walk keeps
+two numbers however long it is. Each round is checkpointed to the shared
+folder, and only a row count returns to the driver.
 """
 
 from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.ordering import cut_lineage, exclusive_running_sums, seq_bucket_width
+from tillflow.functions.ordering import RANGE_ROWS, cut_lineage, exclusive_running_sums, range_of, range_width
 
 CLAIM_COLUMNS = ["seq", "kind", "key", "capacity", "need", "use"]
 
@@ -55,15 +55,7 @@ class AdmissionDidNotConverge(RuntimeError):
 
 
 def admit(
-    requests: DataFrame,
-    claims: DataFrame,
-    *,
-    buckets: int = 64,
-    hot_rows: int | None = 2_000_000,
-    bucket_width: int | None = None,
-    finish_below: int = 100_000,
-    settle_at_once: int = 5_000,
-    max_rounds: int | None = None,
+    requests: DataFrame, claims: DataFrame, *, range_rows: int = RANGE_ROWS, max_rounds: int | None = None
 ) -> DataFrame:
     """Return ``(seq, accepted)`` for every row of ``requests`` (column ``seq``).
 
@@ -76,123 +68,69 @@ def admit(
     )
     contended = per_resource.where(F.col("_total") > F.col("_cap")).select("kind", "key")
     undecided = cut_lineage(
-        claims.join(contended, ["kind", "key"], "left_semi").withColumn("best", F.col("capacity"))
+        claims.join(contended, ["kind", "key"], "left_semi").withColumn("best", F.col("capacity")).drop("capacity")
     )
     contested_seqs = undecided.select("seq").distinct()
-    free = requests.select("seq").join(contested_seqs, "seq", "left_anti").withColumn("accepted", F.lit(True))
+    result = requests.select("seq").join(contested_seqs, "seq", "left_anti").withColumn("accepted", F.lit(True))
 
-    decided: list[DataFrame] = [free]
-    newly_accepted = None
+    width = range_width(undecided, "seq", range_rows)
+    taken = undecided.limit(0)
     rounds = 0
-    width = bucket_width
     started = time.monotonic()
-    while True:
-        remaining = undecided.count()
-        if remaining == 0:
-            break
-        if remaining <= (finish_below if rounds > 0 else min(finish_below, settle_at_once)):
-            if newly_accepted is not None:
-                undecided = _fold_accepted(undecided, newly_accepted, width)
-            decided.append(_settle_in_order(undecided))
-            break
-        if rounds == 0 and width is None and hot_rows is not None:
-            width = seq_bucket_width(undecided, ["kind", "key"], "seq", buckets, hot_rows)
+    while not undecided.isEmpty():
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise AdmissionDidNotConverge(f"admission still undecided after {max_rounds} rounds")
-        events = undecided.select(
-            "seq", "kind", "key", "need", "use", "best",
-            F.col("use").alias("_und"), F.lit(0).cast("long").alias("_acc"), F.lit(True).alias("_open"),
-        )
-        if newly_accepted is not None:
-            events = events.unionByName(
-                newly_accepted.select(
-                    "seq", "kind", "key",
-                    F.lit(None).cast("long").alias("need"), "use", F.lit(None).cast("long").alias("best"),
-                    F.lit(0).cast("long").alias("_und"), F.col("use").alias("_acc"), F.lit(False).alias("_open"),
-                )
-            )
-        sums = exclusive_running_sums(
-            events, ["kind", "key"], "seq",
-            {"_acc_before": F.col("_acc"), "_und_before": F.col("_und")},
-            bucket_width=width,
-        ).where("_open")
-        per_request = Window.partitionBy("seq")
-        best = F.col("best") - F.col("_acc_before")
-        worst = best - F.col("_und_before")
-        judged = cut_lineage(
-            sums.select(
-                "seq", "kind", "key", "need", "use", best.alias("best"),
-                F.max((F.col("need") > best).cast("int")).over(per_request).alias("_reject"),
-                F.min((F.col("need") <= worst).cast("int")).over(per_request).alias("_accept"),
-            )
-        )
-        settled = judged.where((F.col("_reject") == 1) | (F.col("_accept") == 1))
-        decided.append(settled.select("seq", (F.col("_reject") == 0).alias("accepted")).distinct())
-        newly_accepted = settled.where(F.col("_reject") == 0).select("seq", "kind", "key", "use")
-        undecided = judged.where((F.col("_reject") == 0) & (F.col("_accept") == 0)).select(
-            "seq", "kind", "key", "need", "use", "best"
-        )
+        judged = _judge(undecided, taken, width)
+        settled = judged.where("_rejected or _accepted")
+        result = result.unionByName(settled.select("seq", F.col("_accepted").alias("accepted")).distinct())
+        taken = settled.where("_accepted").drop("_rejected", "_accepted")
+        undecided = judged.where("not _rejected and not _accepted").drop("_rejected", "_accepted")
 
     log.info("admission: %d rounds, %.1fs", rounds, time.monotonic() - started)
-    result = decided[0]
-    for part in decided[1:]:
-        result = result.unionByName(part)
     return result
 
 
-_SETTLE_SCHEMA = "seq long, accepted boolean"
-
-
-def _fold_accepted(undecided: DataFrame, newly_accepted: DataFrame, width: int | None) -> DataFrame:
-    """Subtract the use of just-accepted earlier claims from each undecided claim's
-    ``best``, with the same distributed running sums as a round."""
-    events = undecided.select(
-        "seq", "kind", "key", "need", "use", "best", F.lit(0).cast("long").alias("_acc"), F.lit(True).alias("_open")
-    ).unionByName(newly_accepted.select(
-        "seq", "kind", "key", F.lit(None).cast("long").alias("need"), "use",
-        F.lit(None).cast("long").alias("best"), F.col("use").alias("_acc"), F.lit(False).alias("_open"),
-    ))
-    summed = exclusive_running_sums(events, ["kind", "key"], "seq", {"_acc_before": F.col("_acc")},
-                                    bucket_width=width)
-    return cut_lineage(summed.where("_open").select(
-        "seq", "kind", "key", "need", "use", (F.col("best") - F.col("_acc_before")).alias("best")
-    ))
-
-
-def _settle_in_order(undecided: DataFrame) -> DataFrame:
-    """Exact sequential decision of a size-checked remainder in one task; every
-    claim's ``best`` already reflects all accepted use before it."""
-    events = undecided.select("seq", "kind", "key", "need", "use", "best")
-
-    def settle(pdf):
-        # Requests are decided one at a time by seq; ``used`` holds what the
-        # remainder's own accepted requests took from each resource.
-        import numpy
-        import pandas
-
-        pdf = pdf.sort_values("seq", kind="stable")
-        seqs = pdf["seq"].to_numpy()
-        res, uniques = pandas.factorize(pdf["kind"] + "\x1f" + pdf["key"])
-        need = pdf["need"].to_numpy(dtype="int64")
-        best = pdf["best"].to_numpy(dtype="int64")
-        use = pdf["use"].to_numpy(dtype="int64")
-        used = numpy.zeros(len(uniques), dtype="int64")
-        cuts = numpy.flatnonzero(numpy.diff(seqs)) + 1
-        starts = numpy.concatenate(([0], cuts)).tolist() if len(seqs) else []
-        ends = numpy.concatenate((cuts, [len(seqs)])).tolist() if len(seqs) else []
-        out_seq, out_ok = [], []
-        for s, e in zip(starts, ends):
-            ok = all(need[i] <= best[i] - used[res[i]] for i in range(s, e))
-            out_seq.append(int(seqs[s]))
-            out_ok.append(ok)
-            if ok:
-                for i in range(s, e):
-                    used[res[i]] += use[i]
-        return pandas.DataFrame({"seq": pandas.Series(out_seq, dtype="int64"),
-                                 "accepted": pandas.Series(out_ok, dtype="bool")})
-
-    one_group = events.withColumn("_all", F.lit(0))
-    return cut_lineage(one_group.groupBy("_all").applyInPandas(
-        lambda pdf: settle(pdf.drop(columns=["_all"])), _SETTLE_SCHEMA
-    ))
+def _judge(undecided: DataFrame, taken: DataFrame, width: int) -> DataFrame:
+    """One round: the undecided claims with their new ``best`` and whether their request is
+    now ``_rejected`` or ``_accepted``. ``taken`` holds the claims accepted in the round before."""
+    events = undecided.withColumn("_open", F.lit(True)).unionByName(taken.withColumn("_open", F.lit(False)))
+    sums = exclusive_running_sums(
+        events, ["kind", "key"], "seq",
+        {"_taken": F.when(F.col("_open"), 0).otherwise(F.col("use")),
+         "_waiting": F.when(F.col("_open"), F.col("use")).otherwise(0)},
+        width,
+    ).where("_open")
+    bounded = sums.withColumn("best", F.col("best") - F.col("_taken")).withColumn(
+        "worst", F.col("best") - F.col("_waiting"))
+    unsure = (F.col("need") > F.col("worst")).cast("int")
+    others = F.sum(unsure).over(Window.partitionBy("seq")) - unsure
+    columns = ["seq", "kind", "key", "need", "use", "best"]
+    walked = (
+        bounded.select(*columns, "worst", (others == 0).alias("others_fit"), range_of("seq", width).alias("range"))
+        .repartition("kind", "key", "range").sortWithinPartitions("kind", "key", "range", "seq")
+        .mapInPandas(_walk, "seq long, kind string, key string, need long, use long, best long, "
+                            "rejects boolean, accepts boolean")
+    )
+    request = Window.partitionBy("seq")
+    return cut_lineage(walked.select(*columns, F.max("rejects").over(request).alias("_rejected"),
+                                     F.max("accepts").over(request).alias("_accepted")))
+
+
+def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decide what can be decided from each resource alone, claim by claim in order."""
+    current, accepted, rejected = None, 0, 0
+    for batch in batches:
+        rejects, accepts = [], []
+        for kind, key, part, need, use, best, worst, others_fit in zip(
+            *(batch[c].tolist() for c in ("kind", "key", "range", "need", "use", "best", "worst", "others_fit"))
+        ):
+            if (kind, key, part) != current:
+                current, accepted, rejected = (kind, key, part), 0, 0
+            refuse = need > best - accepted
+            fits = not refuse and others_fit and need <= worst + rejected
+            rejected += use if refuse else 0
+            accepted += use if fits else 0
+            rejects.append(refuse)
+            accepts.append(fits)
+        yield batch[["seq", "kind", "key", "need", "use", "best"]].assign(rejects=rejects, accepts=accepts)

@@ -31,9 +31,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
-from tillflow.functions.ordering import cut_lineage, distinct_by_seq, exclusive_running_sums, seq_bucket_width
+from tillflow.functions.ordering import (
+    RANGE_ROWS, cut_lineage, distinct_by_seq, exclusive_running_sums, range_width,
+)
 from tillflow.operators.admission import admit
 from tillflow.operators.baskets import basket_items, price_items, timestamp_literal
+from tillflow.operators.intake import flag_known
 
 OUTCOME_COLUMNS = ["seq", "transaction_id", "status", "code", "total_quantity", "total_payment"]
 HEADER_COLUMNS = [f.name for f in S.TXN_HEADERS.fields]
@@ -76,18 +79,6 @@ class CheckoutResult:
         return self.products.select("product_id", "stock")
 
 
-def _flag_present(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Left-join a boolean ``flag``: whether ``df[col]`` equals some ``keys[key]`` exactly.
-
-    The known keys are first cut down to the values ``df`` names, so a large,
-    growing key set (all sale ids ever used) is scanned and filtered but never
-    shuffled whole; adaptive execution broadcasts the small side when it can.
-    """
-    named = df.select(col).where(F.col(col).isNotNull()).distinct()
-    present = keys.select(F.col(key).alias(col)).join(named, col, "left_semi").distinct()
-    return df.join(present.withColumn(flag, F.lit(True)), col, "left").fillna(False, [flag])
-
-
 def checkout(
     requests: DataFrame,
     products: DataFrame,
@@ -98,18 +89,15 @@ def checkout(
     now: datetime,
     stock_check: str = "basket",
     id_length: int = S.ID_LENGTH,
-    buckets: int = 64,
-    finish_below: int = 100_000,
-    hot_rows: int = 2_000_000,
+    range_rows: int = RANGE_ROWS,
     restocks: DataFrame | None = None,
 ) -> CheckoutResult:
     """Apply ``requests`` (checkout log rows) to the store.
 
     ``used_ids`` holds the ``transaction_id`` values already taken, usually the
     stored sale headers. ``now`` stamps accepted requests that carry no date.
-    ``buckets``, ``hot_rows`` and ``finish_below`` tune the admission rounds
-    (see :func:`tillflow.operators.admission.admit`); they never change a
-    result.
+    ``range_rows`` is how many requests for one product a task takes at a time;
+    it never changes a result.
 
     When requests interleave with other logs, ``products`` and ``customers``
     may carry ``available_from`` (the ``seq`` that created the row; null for
@@ -132,7 +120,7 @@ def checkout(
         "need", F.col("use") if stock_check == "basket" else F.col("_max_line")
     ).drop("_max_line")
     if restocks is not None:
-        per_product = _with_restocked_stock(per_product, restocks, buckets)
+        per_product = _with_restocked_stock(per_product, restocks, range_rows)
     # Claims feed sizing, admission and the reason codes: materialise them once.
     per_product = cut_lineage(per_product)
 
@@ -143,7 +131,7 @@ def checkout(
         F.coalesce(F.try_sum("line_total"), F.lit(0)).cast("long").alias("total_payment"),
     )
     checked = reqs.join(summary, "seq", "left").fillna(0, ["item_count", "total_quantity", "total_payment"])
-    checked = _flag_present(checked, "cust_id", customers, "cust_id", "_cust_ok")
+    checked = flag_known(checked, "cust_id", customers, "cust_id", False, "_cust_ok")
     if "available_from" in customers.columns:
         since = customers.groupBy("cust_id").agg(
             F.min(F.coalesce(F.col("available_from"), F.lit(-(2**63)))).alias("_cust_since")
@@ -151,8 +139,8 @@ def checkout(
         checked = checked.join(since, "cust_id", "left").withColumn(
             "_cust_ok", F.col("_cust_ok") & (F.col("_cust_since") < F.col("seq"))
         ).drop("_cust_since")
-    checked = _flag_present(checked, "employee_id", employees, "employee_id", "_emp_ok")
-    checked = _flag_present(checked, "transaction_id", used_ids, "transaction_id", "_id_used")
+    checked = flag_known(checked, "employee_id", employees, "employee_id", False, "_emp_ok")
+    checked = flag_known(checked, "transaction_id", used_ids, "transaction_id", False, "_id_used")
     id_ok = F.coalesce(F.char_length("transaction_id") == id_length, F.lit(False))
     checked = cut_lineage(
         checked.withColumn("_id_ok", id_ok).withColumn(
@@ -173,13 +161,11 @@ def checkout(
         F.lit(1).cast("long").alias("capacity"), F.lit(1).cast("long").alias("need"),
         F.lit(1).cast("long").alias("use"),
     )
-    # One sizing pass decides whether a hot product needs its running sums split.
-    width = seq_bucket_width(per_product, ["product_id"], "seq", buckets, hot_rows=hot_rows)
-    decisions = admit(candidates, stock_claims.unionByName(id_claims), buckets=buckets,
-                      hot_rows=None, bucket_width=width, finish_below=finish_below)
+    decisions = admit(candidates, stock_claims.unionByName(id_claims), range_rows=range_rows)
     accepted = cut_lineage(decisions.where("accepted").select("seq"))
 
-    verdicts = cut_lineage(_reason_codes(checked, items, per_product, accepted, stock_check, width))
+    verdicts = cut_lineage(_reason_codes(checked, items, per_product, accepted, stock_check,
+                                         range_width(per_product, "seq", range_rows)))
 
     outcomes = verdicts.select(
         "seq", "transaction_id",
@@ -210,7 +196,7 @@ def checkout(
     return CheckoutResult(outcomes, headers, lines, new_products, rejects, items)
 
 
-def _with_restocked_stock(per_product: DataFrame, restocks: DataFrame, buckets: int) -> DataFrame:
+def _with_restocked_stock(per_product: DataFrame, restocks: DataFrame, range_rows: int) -> DataFrame:
     """Replace each claim's ``stock`` with the stock plus restocks that came before it."""
     events = restocks.select(
         "seq", "product_id", F.col("add_stock").alias("_add"), F.lit(False).alias("_claim"),
@@ -219,8 +205,8 @@ def _with_restocked_stock(per_product: DataFrame, restocks: DataFrame, buckets:
         "seq", "product_id", F.lit(0).cast("long").alias("_add"), F.lit(True).alias("_claim"),
         "use", "need", "stock",
     ))
-    width = seq_bucket_width(events, ["product_id"], "seq", buckets, hot_rows=2_000_000)
-    summed = exclusive_running_sums(events, ["product_id"], "seq", {"_restocked": F.col("_add")}, bucket_width=width)
+    width = range_width(events, "seq", range_rows)
+    summed = exclusive_running_sums(events, ["product_id"], "seq", {"_restocked": F.col("_add")}, width)
     return summed.where("_claim").select(
         "seq", "product_id", "use", "need", (F.col("stock") + F.col("_restocked")).alias("stock")
     )
@@ -232,7 +218,7 @@ def _reason_codes(
     per_product: DataFrame,
     accepted: DataFrame,
     stock_check: str,
-    width: int | None,
+    width: int,
 ) -> DataFrame:
     """Every request with its totals, ``code`` (null when accepted) and ``message``."""
     is_accepted = checked.join(accepted.withColumn("_accepted", F.lit(True)), "seq", "left").fillna(
@@ -253,7 +239,7 @@ def _reason_codes(
     )
     events = acc_use.unionByName(probes)
     available = (
-        exclusive_running_sums(events, ["product_id"], "seq", {"_before": F.col("_acc")}, bucket_width=width)
+        exclusive_running_sums(events, ["product_id"], "seq", {"_before": F.col("_acc")}, width)
         .where("_probe")
         .select("seq", "product_id", (F.col("stock") - F.col("_before")).alias("available"), "_sum_need")
     )

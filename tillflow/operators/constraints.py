@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
+from tillflow.session import written
 from tillflow.sources.store import Store
 
 
@@ -195,8 +196,10 @@ FROM txn_details WHERE total_price IS DISTINCT FROM price * quantity
 
 
 def _present(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    values = keys.select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return df.join(values, col, "left").fillna(False, [flag])
+    """Add boolean ``flag``: ``df[col]`` is among ``keys[key]``. The distinct keys are written
+    out first, so that adaptive execution can split the rows of a very common value."""
+    values = written(keys.select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct(), "known-keys")
+    return df.join(values.withColumn(flag, F.lit(True)), col, "left").fillna(False, [flag])
 
 
 def header_rule_code(id_length: int = S.ID_LENGTH) -> Column:

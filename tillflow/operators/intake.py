@@ -23,6 +23,7 @@ from tillflow import schema as S
 from tillflow.functions.ordering import cut_lineage, distinct_by_seq
 from tillflow.functions.text import folded, with_fold_key
 from tillflow.operators.admission import admit
+from tillflow.session import written
 
 
 @dataclass(frozen=True)
@@ -51,15 +52,13 @@ def flag_known(df: DataFrame, col: str, known: DataFrame, known_col: str, fold:
     The known values (a stored table that grows with sales) are first cut down
     to the values ``df`` names, with a semi join whose small side adaptive
     execution can broadcast, so the large column is scanned but never
-    shuffled whole.
+    shuffled whole. What is left is written out first: next to a plain table,
+    adaptive execution can split the rows of a very common (or null) value.
     """
     named = df.select(_key(df, col, fold).alias("_named")).where(F.col("_named").isNotNull()).distinct()
     candidates = known.select((folded(known_col) if fold else F.col(known_col)).alias("_known_value"))
-    values = (
-        candidates.join(named, candidates["_known_value"] == named["_named"], "left_semi")
-        .distinct()
-        .withColumn(flag, F.lit(True))
-    )
+    found = candidates.join(named, candidates["_known_value"] == named["_named"], "left_semi").distinct()
+    values = written(found, "known-values").withColumn(flag, F.lit(True))
     joined = df.join(values, _key(df, col, fold) == values["_known_value"], "left").drop("_known_value")
     return joined.fillna(False, [flag])
 
@@ -80,9 +79,6 @@ def _ordered_unique_intake(
     stored: DataFrame,
     uniques: list[Unique],
     other_code: Column,
-    buckets: int,
-    finish_below: int = 100_000,
-    settle_at_once: int = 5_000,
 ) -> DataFrame:
     """Decide every request of ``reqs`` (unique ``seq``) and return it with ``code``.
 
@@ -108,8 +104,7 @@ def _ordered_unique_intake(
             *[F.lit(1).cast("long").alias(c) for c in ("capacity", "need", "use")],
         )
         claims = part if claims is None else claims.unionByName(part)
-    decisions = admit(candidates.select("seq"), claims, buckets=buckets,
-                      finish_below=finish_below, settle_at_once=settle_at_once)
+    decisions = admit(candidates.select("seq"), claims)
     winners = cut_lineage(checked.join(decisions.where("accepted").select("seq"), "seq", "left_semi"))
 
     coded = checked.join(winners.select("seq").withColumn("_won", F.lit(True)), "seq", "left").fillna(
@@ -160,8 +155,7 @@ def reason_message(code: Column) -> Column:
     return expr
 
 
-def add_products(requests: DataFrame, products: DataFrame, *, buckets: int = 64,
-                 finish_below: int = 100_000, settle_at_once: int = 5_000) -> IntakeResult:
+def add_products(requests: DataFrame, products: DataFrame) -> IntakeResult:
     """Register new products: id and name must be new, stock and price positive,
     no field null and no value over its length."""
     reqs = distinct_by_seq(requests)
@@ -176,7 +170,7 @@ def add_products(requests: DataFrame, products: DataFrame, *, buckets: int = 64,
     coded = cut_lineage(_ordered_unique_intake(
         reqs, products,
         [Unique("product_id", S.DUPLICATE_PRODUCT_ID), Unique("name", S.DUPLICATE_PRODUCT_NAME, fold=True)],
-        other, buckets, finish_below, settle_at_once,
+        other,
     ))
     outcomes = coded.select("seq", "product_id", _status(F.col("code")).alias("status"), "code")
     table = products.unionByName(coded.where(F.col("code").isNull()).select(*fields))
@@ -192,8 +186,7 @@ def canonical_gender(col: str = "gender") -> Column:
     return F.when(g == F.lit("Men"), F.lit("Men")).when(g == F.lit("Women"), F.lit("Women"))
 
 
-def add_customers(requests: DataFrame, customers: DataFrame, *, buckets: int = 64,
-                  finish_below: int = 100_000, settle_at_once: int = 5_000) -> IntakeResult:
+def add_customers(requests: DataFrame, customers: DataFrame) -> IntakeResult:
     """Register new customers: id, name and phone must be new, gender Men or Women
     (stored in that spelling), id and gender present, lengths within limits."""
     reqs = distinct_by_seq(requests)
@@ -207,7 +200,7 @@ def add_customers(requests: DataFrame, customers: DataFrame, *, buckets: int = 6
         reqs, customers,
         [Unique("cust_id", S.DUPLICATE_CUSTOMER_ID), Unique("name", S.DUPLICATE_CUSTOMER_NAME, fold=True),
          Unique("phone", S.DUPLICATE_PHONE)],
-        other, buckets, finish_below, settle_at_once,
+        other,
     ))
     stored_gender = F.when(F.col("code").isNull(), canonical_gender())
     outcomes = coded.select("seq", "cust_id", _status(F.col("code")).alias("status"), "code",

@@ -11,7 +11,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution with skew splitting, and
 # timestamps read back exactly as stored.
@@ -37,6 +37,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tillf
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -71,6 +72,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tillflow-runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet under the shared folder and read again."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_time(now: _dt.datetime | None = None) -> _dt.datetime:
     """The job's run time, taken once and truncated to whole seconds."""
     now = now or _dt.datetime.now()
