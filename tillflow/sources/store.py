@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,8 +33,14 @@ def _check_schema(found: T.StructType, declared: T.StructType, path: str) -> Non
 
 
 def read_table(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` under ``declared``; the file footers must agree with it."""
-    _check_schema(spark.read.parquet(path).schema, declared, path)
+    """Read Parquet at ``path`` under ``declared``; the footers of all its files must agree with it."""
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" in str(error):
+            raise SchemaMismatch(f"{path}: its files differ in their column types") from error
+        raise
+    _check_schema(found, declared, path)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -72,9 +79,21 @@ class Store:
         return [(name, self.table(name)) for name in S.STORE_TABLES]
 
 
+class SavedStore(Store):
+    """A store under a root folder; each table is opened and checked when first used."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.__dict__.update(_spark=spark, _root=root)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in S.STORE_TABLES:
+            raise AttributeError(name)
+        return self.__dict__.setdefault(name, read_store_table(self._spark, self._root, name))
+
+
 def load_store(spark: SparkSession, root: str) -> Store:
-    """Open the store saved under ``root``."""
-    return Store(**{name: read_store_table(spark, root, name) for name in S.STORE_TABLES})
+    """The store saved under ``root``. Tables that nobody uses may be missing."""
+    return SavedStore(spark, root)
 
 
 def empty_store(spark: SparkSession) -> Store:
