@@ -120,3 +120,13 @@ def test_batch_log_ignores_unfinished_attempts(spark, work):
     assert log.commit(0, {"outcomes": frame})
     assert not log.commit(0, {"outcomes": frame})
     assert log.read_all("outcomes", frame.schema).count() == 1
+
+
+def test_a_job_started_again_with_its_folder_goes_on(spark, data_dir, tmp_path):
+    from tillflow.jobs import streaming
+
+    root, folder = f"{data_dir}/sf0.001", str(tmp_path / "run")
+    first = sorted(streaming.stream_restock(spark, root, folder).collect())
+    batches = sorted(p.name for p in tmp_path.rglob("batch=*"))
+    assert batches and sorted(streaming.stream_restock(spark, root, folder).collect()) == first
+    assert sorted(p.name for p in tmp_path.rglob("batch=*")) == batches
