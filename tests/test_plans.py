@@ -8,9 +8,12 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillflow.jobs import integrity as ji
 from tillflow.jobs import reports as jr
+from tillflow.operators.constraints import _present
+from tillflow.operators.intake import flag_known
 
 
 def plan(df) -> str:
@@ -43,3 +46,26 @@ def test_no_python_rows_or_cartesian_products(spark, data_dir, job):
     text = plan(job(spark, f"{data_dir}/sf0.01"))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text
+
+
+def test_a_very_common_or_null_value_is_split_when_looked_up(spark):
+    """A third of the rows hold one key and a third none; neither may fill a task."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    key = F.when(F.col("id") % 3 == 0, "walk-in").when(F.col("id") % 3 == 1, F.col("id").cast("string"))
+    rows = spark.range(0, 200_000, 1, 8).select(key.alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+    known = spark.range(0, 200_000, 2, 4).select(F.col("id").cast("string").alias("k"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for flagged in (flag_known(rows, "k", known, "k", False, "found"), _present(rows, "k", known, "k", "found")):
+            flagged.tail(1)
+            assert "skew=true" in flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
