@@ -155,6 +155,19 @@ def test_main_text():
     assert [html_text.main_text(p) for p in (None, "", "<!-- open", "<p", "<script>x")] == [""] * 5
 
 
+def test_main_text_inside_page_wide_elements():
+    # A made-up page, whole and inside elements whose names usually mean boilerplate.
+    article = "<h1>Tides</h1>" + "".join(
+        f"<p>Paragraph {i} tells at some length how the water rises and falls along the coast, and why it does so twice a day.</p>" for i in range(4))
+    inner = (f"<nav><a href=/>Home</a> <a href=/b>Boats</a></nav><div>{article}</div><div class=comments><p>A reader disagrees with all of this and "
+             "takes more than a hundred characters to say so, as readers will.</p></div><footer>All rights reserved by the harbour office</footer>")
+    expected = html_text.main_text(f"<body>{inner}</body>")
+    assert expected.startswith("Tides Paragraph 0") and expected.endswith("twice a day.") and "disagrees" not in expected
+    for page in (f"<body><form action=/x>{inner}</form></body>", f'<body class="has-sidebar">{inner}</body>',
+                 f'<body><div class="has-sidebar"><form>{inner}</form></div><p>Skip to top</p></body>'):
+        assert html_text.main_text(page) == expected
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     for result in (lines.drop_shared_lines(none), repetition.repetition_quality(none), near_duplicates.near_duplicate_groups(none),

@@ -7,6 +7,10 @@ so are neighbours under one parent, the stronger the closer they lie in the page
 The maximum flow finds the cheapest labelling: a short sentence between paragraphs goes
 with them, a teaser between menus goes with those.
 
+An element whose name or class says that it stands beside the article makes its blocks
+costly to call content, but only as far as there is text outside it that could be the
+article: a form or a "has-sidebar" around the whole page says nothing about its blocks.
+
 Defined results: a null or empty page has the empty text; broken markup never fails
 (unclosed elements end with their parent, an unclosed comment or script with the page);
 repeated rows give the same text, each on its own.
@@ -38,6 +42,8 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 #: Elements that usually hold something else than the article, and those that hold the article.
 _ASIDE = frozenset("nav footer aside form button menu dialog header".split())
 _MAIN = frozenset("article main".split())
+#: Elements around everything, whose class describes the page.
+_PAGE = frozenset("html body".split())
 #: Words in class, id and role attributes that tell the same.
 _ASIDE_NAME = re.compile(
     r"(?:^|[\s_\"'=-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav\w*|newsletter|"
@@ -47,6 +53,10 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)",
 
 #: Costs in the cut.
 _ASIDE_COST, _MAIN_COST, _LINK_COST, _LENGTH_COST, _TIE = 12.0, 4.0, 4.0, 3.0, 1.0
+#: Characters from which a block is as likely as can be to belong to an article.
+_LONG_BLOCK = 120
+#: Share of the text that has to stand outside an element for its name to count in full.
+_OUTSIDE = 0.25
 
 
 class Block:
@@ -54,7 +64,7 @@ class Block:
 
     __slots__ = ("parts", "linked", "path", "aside", "main")
 
-    def __init__(self, path: tuple[int, ...], aside: bool, main: bool):
+    def __init__(self, path: tuple[int, ...], aside: tuple[int, ...], main: bool):
         self.parts: list[str] = []
         self.linked = 0
         self.path, self.aside, self.main = path, aside, main
@@ -62,9 +72,9 @@ class Block:
 
 def blocks_of(page: str) -> list[tuple[str, Block]]:
     """The page's non-empty blocks in order, with white space already settled."""
-    # Open elements: name, number, whether it or one around it is set aside, or holds the article.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
-    blocks, links, at, number = [Block((0,), False, False)], 0, 0, 0
+    # Open elements: name, number, those up to it that are named as set aside, whether one holds the article.
+    stack: list[tuple[str, int, tuple[int, ...], bool]] = [("", 0, (), False)]
+    blocks, links, at, number = [Block((0,), (), False)], 0, 0, 0
     for tag in _MARKUP.finditer(page):
         if tag.start() > at:
             text = page[at : tag.start()]
@@ -95,7 +105,8 @@ def blocks_of(page: str) -> list[tuple[str, Block]]:
             number += 1
             _, _, aside, main = stack[-1]
             named = " ".join(_NAMED.findall(tag[4])) if tag[4] else ""
-            aside = aside or (name in _ASIDE and not (name == "header" and main)) or bool(named and _ASIDE_NAME.search(named))
+            if name not in _PAGE and ((name in _ASIDE and not (name == "header" and main)) or (named and _ASIDE_NAME.search(named))):
+                aside = (*aside, number)
             stack.append((name, number, aside, main or name in _MAIN))
         blocks.append(Block(tuple(s[1] for s in stack), stack[-1][2], stack[-1][3]))
     blocks[-1].parts.append(page[at:])
@@ -103,11 +114,36 @@ def blocks_of(page: str) -> list[tuple[str, Block]]:
     return [(text, block) for text, block in spelled if text]
 
 
-def terminal_costs(text: str, block: Block) -> tuple[float, float]:
+def aside_strengths(blocks: list[tuple[str, Block]]) -> dict[tuple[int, ...], float]:
+    """How much the names of the elements around a block tell, from 0 to 1, by ``Block.aside``.
+
+    An element is compared with the text outside it that no other such element holds. It
+    loses strength where little of that is left, if it has most of the text around it.
+    """
+    held: dict[tuple[int, ...], float] = {(): 0.0}  # unlinked text, long blocks above all
+    own: dict[tuple[int, ...], float] = {}
+    for text, block in blocks:
+        weight = max(0, len(text) - block.linked) * min(1.0, max(0.25, len(text) / _LONG_BLOCK))
+        own[block.aside] = own.get(block.aside, 0.0) + weight
+        for depth in range(len(block.aside) + 1):
+            around = block.aside[:depth]
+            held[around] = held.get(around, 0.0) + weight
+    strengths, outside = {(): 0.0}, {(): 0.0}
+    for path in sorted(held, key=len)[1:]:
+        around = path[:-1]
+        outside[path] = outside[around] + own.get(around, 0.0)
+        strength = 1.0
+        if 2 * held[path] > held[around]:
+            strength = min(1.0, outside[path] / (outside[path] + held[path]) / _OUTSIDE)
+        strengths[path] = max(strengths[around], strength)
+    return strengths
+
+
+def terminal_costs(text: str, block: Block, aside: float) -> tuple[float, float]:
     """What it costs to call the block boilerplate, and what to call it content."""
     linked = min(1.0, block.linked / len(text))
-    content = _LENGTH_COST * min(1.0, len(text) / 120) * (1 - linked) + _MAIN_COST * block.main
-    return content, 0.5 + _ASIDE_COST * block.aside + _LINK_COST * linked
+    content = _LENGTH_COST * min(1.0, len(text) / _LONG_BLOCK) * (1 - linked) + _MAIN_COST * block.main
+    return content, 0.5 + _ASIDE_COST * aside + _LINK_COST * linked
 
 
 def minimum_cut(costs: list[tuple[float, float]], ties: list[tuple[int, int, float]]) -> list[bool]:
@@ -160,7 +196,8 @@ def main_text(page: str | None) -> str:
         if parent in last:
             ties.append((last[parent], i, _TIE))
         last[parent] = i
-    content = minimum_cut([terminal_costs(*block) for block in blocks], ties)
+    strengths = aside_strengths(blocks)
+    content = minimum_cut([terminal_costs(text, block, strengths[block.aside]) for text, block in blocks], ties)
     return " ".join(text for (text, _), kept in zip(blocks, content) if kept)
 
 
