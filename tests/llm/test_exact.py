@@ -76,6 +76,16 @@ def test_near_duplicates(docs, texts):
     assert sorted(r.doc_id or 0 for r in left) == sorted({e[2] or 0 for e in expected})
 
 
+def test_similar_sets_with_unlike_signatures(spark):
+    # Made-up sets with 9 of 11 shingles in common; no value of their signatures agrees.
+    shingles = [np.arange(10, dtype=np.uint64), np.arange(1, 11, dtype=np.uint64)]
+    rows = [(i, 10, np.full(near_duplicates.SIGNATURE, i, np.uint16).tobytes(), s.tobytes()) for i, s in enumerate(shingles)]
+    sets = spark.createDataFrame(rows, "set_id long, n long, signature binary, shingles binary")
+    members = spark.createDataFrame([(7, 0), (7, 1)], "key long, set_id long")
+    confirm = near_duplicates.Confirmer(sets.drop("shingles"), sets.select("set_id", "shingles"), 80)
+    assert {r.label for r in near_duplicates.group_sets(members, confirm).collect()} == {0}
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = mixing.mix_plan(docs).toPandas()
     assert len(rows) == docs.count() and (rows.taken <= 3 * rows["size"]).all()

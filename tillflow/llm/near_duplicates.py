@@ -5,7 +5,8 @@ Candidates come from a multi-index Hamming join over minhash signatures. A signa
 values, some part differs in at most 3 (pigeonhole), so they agree in 4 values of it: each
 part is indexed under all 35 choices of 4 values. Sharing a key is therefore certain for
 every pair up to that distance. (A pair at similarity 0.8 lies beyond it with probability
-2 in 10,000, a closer one less often.)
+2 in 10,000, a closer one less often. Such a pair is still found if both sets come to the
+index by shingles below, where signatures no longer count.)
 
 Documents with equal sets are one *set* from the start. Sets under a common key aren't
 paired with one another: each is compared with the smallest one it meets. That connects
@@ -140,16 +141,14 @@ def shared_keys(sets: DataFrame, keys_of, percent: int | None = None) -> DataFra
     return dealt.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(keep, "key long, set_id long")
 
 
-def _close(percent: int):
+def _close():
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs within the signature distance whose sizes allow the similarity."""
+        """Pairs within the signature distance."""
         for batch in batches:
             if not len(batch):
                 continue
             one, two = (np.concatenate(blocks.arrays(batch[s], np.uint16)).reshape(-1, SIGNATURE) for s in ("s_a", "s_b"))
-            n_a, n_b = batch["n_a"].to_numpy(), batch["n_b"].to_numpy()
             near = (one != two).sum(axis=1) <= MAX_DISTANCE
-            near &= np.minimum(n_a, n_b) * 100 >= np.maximum(n_a, n_b) * percent
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     return close
@@ -171,17 +170,19 @@ def _similar(percent: int):
 
 @dataclass
 class Confirmer:
-    """Keeps those of the candidate pairs whose full sets are similar enough."""
+    """Keeps those of the candidate pairs whose full sets are similar enough. Pairs found by
+    their signatures are compared by these first; all must have sizes that allow the similarity."""
 
     sets: DataFrame
     full: DataFrame
     percent: int
 
-    def __call__(self, pairs: DataFrame) -> DataFrame:
+    def __call__(self, pairs: DataFrame, by_signature: bool) -> DataFrame:
         for side in ("a", "b"):
-            own = self.sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("signature").alias(f"s_{side}"))
-            pairs = pairs.join(own, side)
-        pairs = stored(pairs.mapInArrow(_close(self.percent), "a long, b long"))
+            signature = [F.col("signature").alias(f"s_{side}")] if by_signature else []
+            pairs = pairs.join(self.sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), *signature), side)
+        pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * self.percent)
+        pairs = stored(pairs.mapInArrow(_close(), "a long, b long") if by_signature else pairs.select("a", "b"))
         for side in ("a", "b"):
             pairs = pairs.join(self.full.select(F.col("set_id").alias(side), F.col("shingles").alias(f"f_{side}")), side)
         return pairs.mapInArrow(_similar(self.percent), "a long, b long")
@@ -210,7 +211,7 @@ def group_sets(members: DataFrame, confirm: Confirmer) -> DataFrame:
     labels = members.select("set_id").distinct().withColumn("label", F.col("set_id"))
     first = members.groupBy("key").agg(F.min("set_id").alias("centre"))
     nearest = members.join(first, "key").groupBy(F.col("set_id").alias("b")).agg(F.min("centre").alias("a"))
-    labels = _relabel(labels, confirm(nearest.where("a <> b")))
+    labels = _relabel(labels, confirm(nearest.where("a <> b"), by_signature=True))
     left = _undecided(members, labels).select("set_id").distinct()
     if left.isEmpty():
         return labels
@@ -223,7 +224,7 @@ def group_sets(members: DataFrame, confirm: Confirmer) -> DataFrame:
         chosen = chosen.select("key", F.col("c.set_id").alias("centre"), F.col("c.label").alias("centre_label"))
         pairs = open_.join(chosen, "key").where("label <> centre_label")
         pairs = pairs.select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct()
-        labels = _relabel(labels, confirm(pairs))
+        labels = _relabel(labels, confirm(pairs, by_signature=False))
         # A centre has met all others under its key.
         members = open_.select("key", "set_id").join(
             chosen.select("key", F.col("centre").alias("set_id")), ["key", "set_id"], "left_anti")
