@@ -109,6 +109,11 @@ def test_encoding_round_trip(docs, texts):
     assert by_id(got) == by_id(expected)
 
 
+def test_lexicon_leaves_out_texts_without_white_space(docs):
+    found = bpe.frequent_words(docs)
+    assert "loop" in found and max(len(word.encode()) for word in found) <= 64
+
+
 def test_lexicon_numbers_its_words():
     known = sorted({bytes([97 + a % 3] * (a % 5 + 1)) + str(a % 7).encode() for a in range(200)})
     asked = [*known, b"a", b"zz", b"aa99"]

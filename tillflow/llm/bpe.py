@@ -33,6 +33,8 @@ from tillflow.llm.tables import documents
 #: Words in the compiled lexicon, and words each chunk of text proposes for it.
 LEXICON_WORDS = 50_000
 WORDS_PER_CHUNK = 1_000
+#: Bytes of the longest word in the lexicon; a text without white space is one word.
+LONGEST_WORD = 64
 CHUNK_BYTES = 1 << 23
 SCHEMA = "doc_id long, n_tokens long, ids binary, decoded string"
 
@@ -215,13 +217,16 @@ def parted(texts: pa.Array, special: list[str]) -> pa.Array:
 
 
 def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words over all texts, among those that a chunk of text proposes."""
+    """The most frequent words over all texts, among those that a chunk of text proposes;
+    none is longer than :data:`LONGEST_WORD`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in packed.chunks(batch["text"], CHUNK_BYTES):
                 starts, ends, _ = chunk.words()
                 hashes = chunk.hashes(starts, ends)
+                short = ends - starts <= LONGEST_WORD
+                starts, ends, hashes = starts[short], ends[short], hashes[short]
                 _, where, n = np.unique(hashes, return_index=True, return_counts=True)
                 top = np.argsort(-n, kind="stable")[:WORDS_PER_CHUNK]
                 words = [chunk.data[starts[i] : ends[i]].tobytes().decode() for i in where[top]]
@@ -247,7 +252,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         at = words.index(token.encode())
         ids[starts[at]], ids[starts[at] + 1 : starts[at] + counts[at]] = own.special[token], -1
         counts[at] = 1
-    # Bounded by LEXICON_WORDS and the vocabulary's own size, whatever the corpus.
+    # Bounded by LEXICON_WORDS, LONGEST_WORD and the vocabulary's own size, whatever the corpus.
     shared = docs.sparkSession.sparkContext.broadcast((spec, compile_lexicon(words), ids[ids >= 0], counts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
