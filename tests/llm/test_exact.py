@@ -139,6 +139,18 @@ def test_base_language_model(docs, texts):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_language_model_keeps_every_history_apart(spark):
+    # Made-up texts of 3,000 word pairs: the second word only ever follows the first.
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(f"a{k} b{k}" for k in rng.integers(0, 3000, 50))) for i in range(1, 800)]
+    pairs = rng.permutation(3000)[:50]
+    rows += [(1000, " ".join(f"a{k} b{k}" for k in pairs)), (1001, " ".join(f"a{k} b{j}" for k, j in zip(pairs, np.roll(pairs, 1))))]
+    found = {r.doc_id: r for r in scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 1000).collect()}
+    assert math.isclose(found[1000].base_score, found[1001].base_score)
+    # More than telling the second word's class with certainty could give.
+    assert found[1000].score - found[1001].score > 50 * math.log10(scoring.CLASSES)
+
+
 def test_neighbours_of_odd_vectors(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(300)]

@@ -30,15 +30,17 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (keys >> np.uint64(20)) % np.uint64(shards)
 
 
-def pieces(block: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
-    """The block's keys, with up to two value arrays, as one :data:`MESSAGE` row per shard."""
-    shard = shard_of(keys, shards)
+def pieces(block: int, shards: int, keys: np.ndarray, *values: np.ndarray, sent: np.ndarray | None = None, first_shard: int = 0) -> pa.Table:
+    """The block's keys, with up to two value arrays, as one :data:`MESSAGE` row per shard.
+    ``sent`` goes in place of the keys; shards are numbered from ``first_shard``."""
+    shard = shard_of(keys, shards).astype(np.min_scalar_type(shards))  # small numbers sort faster
     order = np.argsort(shard, kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
     filled = np.flatnonzero(cuts[1:] > cuts[:-1])
-    parts = [[a[order][cuts[s] : cuts[s + 1]].tobytes() for s in filled] for a in (keys, *values)]
+    ordered = [a[order] for a in (keys if sent is None else sent, *values)]
+    parts = [[a[cuts[s] : cuts[s + 1]].tobytes() for s in filled] for a in ordered]
     parts += [[None] * len(filled)] * (3 - len(parts))
-    return message([block] * len(filled), filled, *parts)
+    return message([block] * len(filled), filled + first_shard, *parts)
 
 
 def message(block: list, shard, keys: list, first: list, second: list) -> pa.Table:

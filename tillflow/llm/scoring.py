@@ -1,4 +1,4 @@
-"""Language-model scoring: a maximum-entropy model over hashed features of the history.
+"""Language-model scoring: a maximum-entropy model of token classes, refined by the n-grams found.
 
 The softmax is factored: P(token | history) = P(class | history) * P(token | class). The
 commonest tokens are classes of their own, all others share classes by their last byte.
@@ -8,6 +8,12 @@ every learning text once, a share in each synchronous step: a step's tasks send
 the gradient over their texts, which is summed by slices of the table. Inside a class, and
 in the plain base model, tokens follow their counts in all learning texts.
 
+That table has a fixed size, so its prediction is only the start for what each history tells
+by itself. Every distinct pair and triple of tokens has a count of its own, as many as the
+texts hold, and none shares its place with others. The token's probability is drawn from the
+first prediction towards its share after the previous token, and from there towards its share
+after the previous two, the further the more often that history was seen.
+
 Counts are looked up block by block (see :mod:`tillflow.llm.blocks`), so no task holds the
 vocabulary and a very common word costs no more than any other.
 
@@ -23,6 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +41,8 @@ CLASSES = 32
 FEATURE_BITS = 13
 SLICES = 16
 SMOOTHING = 0.1
+#: How many occurrences of a history the prediction without it is worth.
+PAIR_PRIOR, TRIPLE_PRIOR = 1000.0, 50.0
 SCHEMA = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -59,18 +68,33 @@ def tokens(chunk: packed.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, group, first
 
 
+def earlier(hashes: np.ndarray, first: np.ndarray, back: int) -> np.ndarray:
+    """For every token, the one that stands ``back`` places before it in its text."""
+    token = np.empty_like(hashes)
+    token[back:] = hashes[:-back]
+    for step in range(back):  # nothing before a text's start
+        at = first[:-1] + step
+        token[at[at < first[1:]]] = _END
+    return token
+
+
+def ngrams(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of every token together with the one before it, and with the two before it."""
+    pair = packed.salted(hashes * _ODD[0] + earlier(hashes, first, 1), 2)
+    return pair, packed.salted(pair * _ODD[1] + earlier(hashes, first, 2), 3)
+
+
+def short_keys(keys: np.ndarray) -> np.ndarray:
+    """Five bytes of each key, leaving out those that choose its shard: as a shard's size
+    doesn't grow with the corpus, they tell its keys apart at every size."""
+    kept = keys & np.uint64(0xFFFFF) | keys >> np.uint64(44) << np.uint64(20)
+    return kept.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+
+
 def history_features(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     """For every token, its rows in the table of weights. Hashes are mixed already, so the
     top bits of an odd multiple differ from feature to feature."""
-    before = []
-    for back in (1, 2, 3):
-        token = np.empty_like(hashes)
-        token[back:] = hashes[:-back]
-        for step in range(back):  # nothing before a text's start
-            at = first[:-1] + step
-            token[at[at < first[1:]]] = _END
-        before.append(token)
-    one, two, three = before
+    one, two, three = (earlier(hashes, first, back) for back in (1, 2, 3))
     keys = (one * _ODD[0], one * _ODD[1] + two * _ODD[2], two * _ODD[3], three * _ODD[4])
     return [(key >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) for key in keys]
 
@@ -159,7 +183,7 @@ def train(docs: DataFrame, learning: Column, model: ClassModel) -> ClassModel:
 def _send_counts(shards: int):
     def send(table: pa.Table) -> pa.Table:
         learned = table["learns"].to_numpy()
-        keys, counts, groups = [], [], []
+        keys, counts, groups, grams, learns = [], [], [], [], []
         for chunk in packed.chunks(table["text"]):
             hashes, group, first = tokens(chunk)
             weight = np.repeat(learned[chunk.first : chunk.last], np.diff(first))
@@ -167,14 +191,40 @@ def _send_counts(shards: int):
             keys.append(distinct)
             counts.append(np.bincount(which, weights=weight, minlength=len(distinct)))
             groups.append(group[where])
+            for kind in ngrams(hashes, first):
+                grams.append(kind)
+                learns.append(weight)
         distinct, where, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         total = np.bincount(which, weights=np.concatenate(counts)).astype(np.int64)
-        return blocks.pieces(table["block"][0].as_py(), shards, distinct, total, np.concatenate(groups)[where].astype(np.uint8))
+        block = table["block"][0].as_py()
+        words = blocks.pieces(block, shards, distinct, total, np.concatenate(groups)[where].astype(np.uint8))
+        grams, learns = np.concatenate(grams), np.concatenate(learns)
+        asked, seen = np.unique(grams), np.unique(grams[learns], return_counts=True)
+        total = np.zeros(len(asked), dtype=np.uint32)
+        total[np.searchsorted(asked, seen[0])] = seen[1]
+        return pa.concat_tables([words, blocks.pieces(block, shards, asked, total, sent=short_keys(asked), first_shard=shards)])
 
     return send
 
 
-def _count(table: pa.Table) -> pa.Table:
+def _count_ngrams(table: pa.Table) -> pa.Table:
+    """A shard's reply to each block."""
+    asked = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 5) for x in table["keys"]]
+    keys = np.zeros((sum(map(len, asked)), 8), dtype=np.uint8)
+    keys[:, :5] = np.concatenate(asked)
+    _, which = np.unique(keys.view("<u8").ravel(), return_inverse=True)
+    counts = np.bincount(which, weights=np.concatenate(blocks.arrays(table["first"], np.uint32))).astype(np.uint32)
+    replies = [part.tobytes() for part in np.split(counts[which], np.cumsum([len(a) for a in asked])[:-1])]
+    none = [None] * len(replies)
+    return blocks.message(table["block"].to_pylist(), table["shard"], none, replies, none)
+
+
+def _count(shards: int):
+    """Tokens are counted in the first ``shards`` shards, n-grams in as many after them."""
+    return lambda table: (_count_tokens if table["shard"][0].as_py() < shards else _count_ngrams)(table)
+
+
+def _count_tokens(table: pa.Table) -> pa.Table:
     """A shard's reply to each block, and under block -1 its totals by class and commonest tokens."""
     asked = blocks.arrays(table["keys"], np.uint64)
     keys, where, which = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
@@ -215,13 +265,30 @@ class Totals:
         return Totals(int(n), int(v), by_class[0], by_class[1], common[0].view(np.uint64).copy())
 
 
+def with_histories(
+    prior: np.ndarray, count: np.ndarray, pairs: np.ndarray, triples: np.ndarray, first: np.ndarray, own: np.ndarray
+) -> np.ndarray:
+    """Probability of every token after the one before it, then after the two before it.
+
+    ``prior`` is its probability so far; ``count``, ``pairs`` and ``triples`` tell how often it
+    was learned alone and with these histories. A text that was learned from (``own`` is 1)
+    doesn't count the very place that is scored, so that it compares with other texts.
+    """
+    start = first[:-1]
+    for seen, history, strength in ((pairs, count, PAIR_PRIOR), (triples, pairs, TRIPLE_PRIOR)):
+        before = np.append(0, history[:-1])
+        before[start] = count[first[1:] - 1]  # a text's start is as frequent as its end
+        prior = (seen - own + strength * prior) / (before - own + strength)
+    return prior
+
+
 def score_texts(docs: DataFrame, learning: Column) -> DataFrame:
     """Score every text with the base model and the maximum-entropy model, both learned from
     the rows for which ``learning`` (an expression of ``doc_id``) holds."""
     spark = docs.sparkSession
     dealt, shards = blocks.in_blocks(documents(docs).withColumn("learns", learning))
     counted = stored(
-        dealt.groupBy("block").applyInArrow(_send_counts(shards), blocks.MESSAGE).groupBy("shard").applyInArrow(_count, blocks.MESSAGE)
+        dealt.groupBy("block").applyInArrow(_send_counts(shards), blocks.MESSAGE).groupBy("shard").applyInArrow(_count(shards), blocks.MESSAGE)
     )
     # One row per shard, of a size fixed by CLASSES and FREQUENT.
     totals = Totals.of(counted.where("block = -1").select("first", "second").collect())
@@ -231,20 +298,28 @@ def score_texts(docs: DataFrame, learning: Column) -> DataFrame:
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         totals, model = shared.value
-        chunks = [tokens(chunk) for chunk in packed.chunks(table["text"])]
-        keys = np.unique(np.concatenate([hashes for hashes, _, _ in chunks]))
-        by_key = blocks.in_key_order(keys, shards, replies, np.int64)
+        chunks = [(*tokens(chunk), chunk) for chunk in packed.chunks(table["text"])]
+        keys = np.unique(np.concatenate([hashes for hashes, *_ in chunks]))
+        of_tokens = pc.less(replies["shard"], shards)
+        by_key = blocks.in_key_order(keys, shards, replies.filter(of_tokens), np.int64)
+        grams, which = np.unique(np.concatenate([kind for hashes, _, first, _ in chunks for kind in ngrams(hashes, first)]), return_inverse=True)
+        by_gram = blocks.in_key_order(grams, shards, replies.filter(pc.invert(of_tokens)), np.uint32)[which]
+        learned, at = table["learns"].to_numpy(), 0
         out = {name: [] for name in ("n_tokens", "n_known", "base_score", "score")}
-        for hashes, group, first in chunks:
+        for hashes, group, first, chunk in chunks:
             count = by_key[np.searchsorted(keys, hashes)]
             kind = model.classes(hashes, group)
             logits, total = model.logits(history_features(hashes, first))
             chosen = (logits[kind, np.arange(len(kind))] - total).astype(np.float64)
             within = (count + SMOOTHING) / (totals.class_tokens + SMOOTHING * (totals.class_distinct + 1))[kind]
             base = (count + SMOOTHING) / (totals.tokens + SMOOTHING * (totals.distinct + 1))
+            pairs, triples = by_gram[at : at + 2 * len(hashes)].astype(np.int64).reshape(2, -1)
+            at += 2 * len(hashes)
+            own = np.repeat(learned[chunk.first : chunk.last], np.diff(first)).astype(np.int64)
+            refined = with_histories(np.exp(chosen) * within, count, pairs, triples, first, own)
             out["n_tokens"].append(np.diff(first))
             for name, values in (("n_known", (count > 0).astype(np.int64)), ("base_score", np.log10(base)),
-                                 ("score", chosen / np.log(10) + np.log10(within))):
+                                 ("score", np.log10(refined))):
                 out[name].append(np.add.reduceat(values, first[:-1]))
         columns = {name: np.concatenate(parts) for name, parts in out.items()}
         return pa.table({"doc_id": table["doc_id"], "n_tokens": columns["n_tokens"], "n_known": columns["n_known"],
