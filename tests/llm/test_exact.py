@@ -26,7 +26,7 @@ def by_id(rows):
 
 
 def test_shared_lines(docs, texts):
-    key = lambda line: line.strip(WHITE).translate(LOWER)
+    key = lambda line: line.strip(WHITE).translate(LOWER)
     holders = defaultdict(set)
     for i, text in texts:
         for line in (text or "").split("\n"):

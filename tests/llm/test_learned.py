@@ -12,7 +12,7 @@ from tillflow.llm.tables import id_remainder
 
 @pytest.fixture(scope="module")
 def tables(spark, data_dir):
-    read = lambda name: spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet")
+    read = lambda name: spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet")
     return read("documents"), read("labels")
 
 

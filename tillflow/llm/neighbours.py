@@ -100,8 +100,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     counts = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("q")).first()
     blocks, lots = max(1, ceil(counts.n / BLOCK_VECTORS)), max(1, ceil(counts.q / LOT_QUERIES))
     kept = stored(rows.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1).drop("place", "asks"))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     data = kept.withColumn("block", deal(blocks)).withColumn("lot", every(lots))
     asked = rows.where("asks").drop("asks").withColumn("lot", deal(lots)).withColumn("block", every(blocks))
 
