@@ -64,13 +64,13 @@ def checkout_model(requests, products, customers, employees, used_ids, stock_che
         if code is None:
             if not items or tq == 0:
                 code = "EMPTY_BASKET"
-            elif tid is None or len(tid) != 12:
+            elif tid is not None and len(tid) != 12:
                 code = "INVALID_TRANSACTION_ID"
             elif r["cust_id"] not in customers:
                 code = "CUSTOMER_NOT_FOUND"
             elif r["employee_id"] not in employees:
                 code = "EMPLOYEE_NOT_FOUND"
-            elif r["payment_method"] is None:
+            elif tid is None or r["payment_method"] is None:
                 code = "NULL_VALUE"
             elif tid in used:
                 code = "DUPLICATE_KEY"

@@ -74,7 +74,7 @@ def test_random_contended_batches(spark, seed, range_rows):
     for mode in ("basket", "per_line"):
         result = co.checkout(requests, store.products, store.customers, store.employees,
                              store.txn_headers.select("transaction_id"), now=DAY1, id_length=5, stock_check=mode,
-                             range_rows=range_rows)
+                             range_rows=range_rows, slice_claims=range_rows)
         got = {r.seq: (r.status, r.code, r.total_quantity, r.total_payment) for r in result.outcomes.collect()}
         model_reqs = [dict(zip(S.CHECKOUT_REQUESTS.fieldNames(), r)) for r in rows]
         prices = {p[0]: (p[3], p[4]) for p in products}
@@ -168,7 +168,7 @@ def test_long_chains_of_dependent_requests(spark):
     one = [(i, "stock", "P", 100, 1 + i * 7 % 5, 1 + i * 7 % 5) for i in range(300)]
     claims = one + [(1000 + i, "link", str(i + d), 1, 1, 1) for i in range(12) for d in (0, 1)]
     frame = spark.createDataFrame(claims, "seq long, kind string, key string, capacity long, need long, use long")
-    got = {r.seq: r.accepted for r in admit(frame.select("seq").distinct(), frame, range_rows=50).collect()}
+    got = {r.seq: r.accepted for r in admit(frame.select("seq").distinct(), frame, slice_claims=50).collect()}
     left, expected = 100, {}
     for seq, _, _, _, need, _ in one:
         expected[seq] = need <= left

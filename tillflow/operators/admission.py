@@ -14,39 +14,44 @@ Each claim is ``(seq, kind, key, capacity, need, use)``: the request needs
 raised by restocks between requests.
 
 Resources whose total use fits their smallest capacity can never refuse
-anyone; their claims are dropped up front. The rest is a fixpoint over rounds:
-
-1. For each undecided claim, ``best`` is its capacity less the use of earlier
-   accepted claims and ``worst`` is ``best`` less the use of earlier
-   undecided claims.
-2. Each resource's claims are walked in order of ``seq``. A request with a
-   claim ``need > best`` is rejected, which returns its use to the ``worst`` of
-   later claims; a request whose claims all have ``need <= worst`` is accepted,
-   which takes its use from the ``best`` of later claims. A chain of decisions
-   about one resource therefore ends within one round; another round is needed
-   only where a decision about one resource affects another.
-
-The earliest undecided request always has ``best == worst``, so every round
-decides at least one request. Running sums and walks work on ranges of ``seq``
-within a resource, as many as the number of claims asks for, and a walk keeps
-two numbers however long it is. Each round is checkpointed to the shared
-folder, and only a row count returns to the driver.
+anyone; their claims are dropped up front. The rest is cut into slices of
+consecutive requests, of about equal numbers of claims. All slices are walked at
+once, in rounds, each in order of ``seq`` and over all resources together.
+At every claim a walk knows the most that can be left of the resource (``best``:
+only what is accepted for certain is gone) and the least (``worst``: undecided
+requests take theirs, too):
+
+- a request with a claim ``need > best`` is rejected;
+- a request whose claims all have ``need <= worst`` is accepted;
+- any other stays undecided.
+
+What a round decides narrows the bounds that later slices start from. The first
+undecided slice starts from exact numbers, so each round settles at least one
+slice, usually most of what is left. A task holds one slice, never all claims of
+a hot resource; what passes between slices are sums per resource and slice. Each
+round is checkpointed to the shared folder, and only counts return to the driver.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.ordering import RANGE_ROWS, cut_lineage, exclusive_running_sums, range_of, range_width
+from tillflow.functions.ordering import cut_lineage
 
 CLAIM_COLUMNS = ["seq", "kind", "key", "capacity", "need", "use"]
 
+#: Claims in a slice: what one task walks through at a time.
+SLICE_CLAIMS = 50_000
+
+#: Sums of claims are kept below this; nothing fits beyond it anyway.
+_BEYOND = 2**62
+
 log = logging.getLogger(__name__)
 
 
@@ -55,82 +60,92 @@ class AdmissionDidNotConverge(RuntimeError):
 
 
 def admit(
-    requests: DataFrame, claims: DataFrame, *, range_rows: int = RANGE_ROWS, max_rounds: int | None = None
+    requests: DataFrame, claims: DataFrame, *, slice_claims: int = SLICE_CLAIMS, max_rounds: int | None = None
 ) -> DataFrame:
     """Return ``(seq, accepted)`` for every row of ``requests`` (column ``seq``).
 
-    ``claims`` holds :data:`CLAIM_COLUMNS` for those requests. Requests
-    without claims are accepted.
+    ``claims`` holds :data:`CLAIM_COLUMNS` for those requests, at most one per
+    resource and request. Requests without claims are accepted. ``slice_claims``
+    never changes a result.
     """
+    started = time.monotonic()
     claims = claims.select(*CLAIM_COLUMNS)
     per_resource = claims.groupBy("kind", "key").agg(
-        F.min("capacity").alias("_cap"), F.sum(F.col("use").cast("decimal(38,0)")).alias("_total")
+        F.min("capacity").alias("_cap"), F.sum(F.col("use").cast("decimal(38,0)")).alias("_total"),
+        F.count(F.lit(1)).alias("_claims"),
     )
-    contended = per_resource.where(F.col("_total") > F.col("_cap")).select("kind", "key")
+    contended = cut_lineage(per_resource.where(F.col("_total") > F.col("_cap")).select("kind", "key", "_claims"))
+    n = contended.agg(F.sum("_claims")).first()[0] or 0
+    # A range of seq is a partition: all claims of a request lie in one slice.
     undecided = cut_lineage(
-        claims.join(contended, ["kind", "key"], "left_semi").withColumn("best", F.col("capacity")).drop("capacity")
+        claims.join(contended.drop("_claims"), ["kind", "key"], "left_semi")
+        .repartitionByRange(max(1, ceil(n / slice_claims)), "seq").withColumn("slice", F.spark_partition_id())
     )
-    contested_seqs = undecided.select("seq").distinct()
-    result = requests.select("seq").join(contested_seqs, "seq", "left_anti").withColumn("accepted", F.lit(True))
+    result = requests.select("seq").join(undecided.select("seq").distinct(), "seq", "left_anti").withColumn(
+        "accepted", F.lit(True))
 
-    width = range_width(undecided, "seq", range_rows)
     taken = undecided.limit(0)
     rounds = 0
-    started = time.monotonic()
-    while not undecided.isEmpty():
+    while n:
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise AdmissionDidNotConverge(f"admission still undecided after {max_rounds} rounds")
-        judged = _judge(undecided, taken, width)
-        settled = judged.where("_rejected or _accepted")
-        result = result.unionByName(settled.select("seq", F.col("_accepted").alias("accepted")).distinct())
-        taken = settled.where("_accepted").drop("_rejected", "_accepted")
-        undecided = judged.where("not _rejected and not _accepted").drop("_rejected", "_accepted")
-
-    log.info("admission: %d rounds, %.1fs", rounds, time.monotonic() - started)
+        judged = _walk_slices(undecided, taken)
+        result = result.unionByName(judged.where("accepted is not null").select("seq", "accepted").distinct())
+        taken = judged.where("accepted").drop("accepted")
+        undecided = judged.where("accepted is null").drop("accepted")
+        n = undecided.count()
+        log.info("admission round %d: %d claims undecided after %.1fs", rounds, n, time.monotonic() - started)
     return result
 
 
-def _judge(undecided: DataFrame, taken: DataFrame, width: int) -> DataFrame:
-    """One round: the undecided claims with their new ``best`` and whether their request is
-    now ``_rejected`` or ``_accepted``. ``taken`` holds the claims accepted in the round before."""
-    events = undecided.withColumn("_open", F.lit(True)).unionByName(taken.withColumn("_open", F.lit(False)))
-    sums = exclusive_running_sums(
-        events, ["kind", "key"], "seq",
-        {"_taken": F.when(F.col("_open"), 0).otherwise(F.col("use")),
-         "_waiting": F.when(F.col("_open"), F.col("use")).otherwise(0)},
-        width,
-    ).where("_open")
-    bounded = sums.withColumn("best", F.col("best") - F.col("_taken")).withColumn(
-        "worst", F.col("best") - F.col("_waiting"))
-    unsure = (F.col("need") > F.col("worst")).cast("int")
-    others = F.sum(unsure).over(Window.partitionBy("seq")) - unsure
-    columns = ["seq", "kind", "key", "need", "use", "best"]
-    walked = (
-        bounded.select(*columns, "worst", (others == 0).alias("others_fit"), range_of("seq", width).alias("range"))
-        .repartition("kind", "key", "range").sortWithinPartitions("kind", "key", "range", "seq")
-        .mapInPandas(_walk, "seq long, kind string, key string, need long, use long, best long, "
-                            "rejects boolean, accepts boolean")
+def _walk_slices(undecided: DataFrame, taken: DataFrame) -> DataFrame:
+    """One round: the undecided claims with ``accepted`` (null where that stays open) and
+    their ``capacity`` less what is gone for certain. ``taken`` holds the claims that the
+    round before accepted."""
+    use, none = F.col("use").cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)")
+    resource = ["kind", "key", "slice"]
+    sums = (
+        undecided.select(*resource, none.alias("_taken"), use.alias("_waiting"))
+        .unionByName(taken.select(*resource, use.alias("_taken"), none.alias("_waiting")))
+        .groupBy(*resource).agg(F.sum("_taken").alias("_taken"), F.sum("_waiting").alias("_waiting"))
     )
-    request = Window.partitionBy("seq")
-    return cut_lineage(walked.select(*columns, F.max("rejects").over(request).alias("_rejected"),
-                                     F.max("accepts").over(request).alias("_accepted")))
-
-
-def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Decide what can be decided from each resource alone, claim by claim in order."""
-    current, accepted, rejected = None, 0, 0
-    for batch in batches:
-        rejects, accepts = [], []
-        for kind, key, part, need, use, best, worst, others_fit in zip(
-            *(batch[c].tolist() for c in ("kind", "key", "range", "need", "use", "best", "worst", "others_fit"))
-        ):
-            if (kind, key, part) != current:
-                current, accepted, rejected = (kind, key, part), 0, 0
-            refuse = need > best - accepted
-            fits = not refuse and others_fit and need <= worst + rejected
-            rejected += use if refuse else 0
-            accepted += use if fits else 0
-            rejects.append(refuse)
-            accepts.append(fits)
-        yield batch[["seq", "kind", "key", "need", "use", "best"]].assign(rejects=rejects, accepts=accepts)
+    earlier = Window.partitionBy("kind", "key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(*resource, *[
+        F.least(F.coalesce(F.sum(c).over(earlier), none), F.lit(_BEYOND)).cast("long").alias(c)
+        for c in ("_taken", "_waiting")
+    ])
+    bounded = undecided.join(starts, resource).withColumn("capacity", F.col("capacity") - F.col("_taken")).drop("_taken")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in undecided.schema)
+    return cut_lineage(bounded.groupBy("slice").applyInPandas(_walk, f"{columns}, accepted boolean"))
+
+
+def _walk(claims: pd.DataFrame) -> pd.DataFrame:
+    """Decide the requests of one slice in order, as far as its bounds allow."""
+    claims = claims.sort_values("seq", ignore_index=True)
+    resource = claims.groupby(["kind", "key"], sort=False).ngroup()
+    accepted_use, open_use = [0] * (resource.max() + 1), [0] * (resource.max() + 1)
+    columns = [claims[c].tolist() for c in ("capacity", "need", "use", "_waiting")]
+    rows = list(zip(resource.tolist(), *columns))
+    seqs = claims["seq"].tolist()
+    left, verdicts = [], []
+    begin = 0
+    while begin < len(rows):
+        end = begin + 1
+        while end < len(rows) and seqs[end] == seqs[begin]:
+            end += 1
+        verdict: bool | None = True
+        for r, capacity, need, _, waiting in rows[begin:end]:
+            best = capacity - accepted_use[r]
+            left.append(best)
+            if need > best:
+                verdict = False
+            elif verdict and need > best - waiting - open_use[r]:
+                verdict = None
+        if verdict is not False:
+            gone = accepted_use if verdict else open_use
+            for r, _, _, use, _ in rows[begin:end]:
+                gone[r] += use
+        verdicts += [verdict] * (end - begin)
+        begin = end
+    return claims.drop(columns="_waiting").assign(capacity=left, accepted=pd.array(verdicts, dtype="boolean"))

@@ -11,7 +11,7 @@ Reason precedence: the earliest failing item decides, where an item fails
 with ``INVALID_QUANTITY``, then ``PRODUCT_NOT_FOUND``, then
 ``INSUFFICIENT_STOCK``; after the items come ``EMPTY_BASKET``,
 ``INVALID_TRANSACTION_ID``, ``CUSTOMER_NOT_FOUND``, ``EMPLOYEE_NOT_FOUND``,
-``NULL_VALUE`` (payment method) and ``DUPLICATE_KEY``.
+``NULL_VALUE`` (no sale id or payment method) and ``DUPLICATE_KEY``.
 
 Stock is checked against the basket's summed quantity of a product
 (``stock_check="basket"``), or against each item's own quantity with the
@@ -34,10 +34,13 @@ from tillflow import schema as S
 from tillflow.functions.ordering import (
     RANGE_ROWS, cut_lineage, distinct_by_seq, exclusive_running_sums, range_width,
 )
-from tillflow.operators.admission import admit
+from tillflow.operators.admission import SLICE_CLAIMS, admit
 from tillflow.operators.baskets import basket_items, price_items, timestamp_literal
 from tillflow.operators.intake import flag_known
 
+#: No stock is larger; a claim of this many units is refused like any larger one.
+BEYOND_ANY_STOCK = 2**62
+
 OUTCOME_COLUMNS = ["seq", "transaction_id", "status", "code", "total_quantity", "total_payment"]
 HEADER_COLUMNS = [f.name for f in S.TXN_HEADERS.fields]
 LINE_COLUMNS = ["transaction_id", "pos", "product_id", "price", "quantity", "total_price"]
@@ -61,10 +64,6 @@ class CheckoutRejected(RuntimeError):
         return self.sqlstate
 
 
-#: Units beyond any stock: larger claims count as this many, so that sums of claims stay in range.
-MAX_CLAIM = 10**12
-
-
 @dataclass(frozen=True)
 class CheckoutResult:
     outcomes: DataFrame
@@ -90,14 +89,15 @@ def checkout(
     stock_check: str = "basket",
     id_length: int = S.ID_LENGTH,
     range_rows: int = RANGE_ROWS,
+    slice_claims: int = SLICE_CLAIMS,
     restocks: DataFrame | None = None,
 ) -> CheckoutResult:
     """Apply ``requests`` (checkout log rows) to the store.
 
     ``used_ids`` holds the ``transaction_id`` values already taken, usually the
     stored sale headers. ``now`` stamps accepted requests that carry no date.
-    ``range_rows`` is how many requests for one product a task takes at a time;
-    it never changes a result.
+    ``range_rows`` is how many requests for one product a task takes at a time, and
+    ``slice_claims`` how many claims it decides; they never change a result.
 
     When requests interleave with other logs, ``products`` and ``customers``
     may carry ``available_from`` (the ``seq`` that created the row; null for
@@ -112,13 +112,11 @@ def checkout(
     valid = items.where(F.col("quantity").isNotNull() & F.col("price").isNotNull())
 
     # Per request and product: the units used and the units that must be available.
+    units = F.col("quantity").cast("decimal(38,0)")
     per_product = valid.groupBy("seq", "product_id").agg(
-        F.least(F.sum(F.col("quantity").cast("decimal(38,0)")), F.lit(MAX_CLAIM)).cast("long").alias("use"),
-        F.max(F.least("quantity", F.lit(MAX_CLAIM))).alias("_max_line"), F.first("stock").alias("stock")
+        F.sum(units).alias("use"), (F.sum(units) if stock_check == "basket" else F.max(units)).alias("need"),
+        F.first("stock").alias("stock"),
     )
-    per_product = per_product.withColumn(
-        "need", F.col("use") if stock_check == "basket" else F.col("_max_line")
-    ).drop("_max_line")
     if restocks is not None:
         per_product = _with_restocked_stock(per_product, restocks, range_rows)
     # Claims feed sizing, admission and the reason codes: materialise them once.
@@ -141,27 +139,28 @@ def checkout(
         ).drop("_cust_since")
     checked = flag_known(checked, "employee_id", employees, "employee_id", False, "_emp_ok")
     checked = flag_known(checked, "transaction_id", used_ids, "transaction_id", False, "_id_used")
-    id_ok = F.coalesce(F.char_length("transaction_id") == id_length, F.lit(False))
+    id_ok = F.coalesce(F.char_length("transaction_id") == id_length, F.lit(True))
+    complete = F.col("transaction_id").isNotNull() & F.col("payment_method").isNotNull()
     checked = cut_lineage(
-        checked.withColumn("_id_ok", id_ok).withColumn(
+        checked.withColumn("_id_ok", id_ok).withColumn("_complete", complete).withColumn(
             "_static_ok",
             F.col("_bad_pos").isNull() & (F.col("item_count") > 0) & (F.col("total_quantity") > 0)
-            & F.col("_id_ok") & F.col("_cust_ok") & F.col("_emp_ok") & F.col("payment_method").isNotNull()
-            & ~F.col("_id_used"),
+            & F.col("_id_ok") & F.col("_cust_ok") & F.col("_emp_ok") & F.col("_complete") & ~F.col("_id_used"),
         )
     )
 
     candidates = checked.where("_static_ok").select("seq", "transaction_id")
     stock_claims = per_product.join(candidates.select("seq"), "seq", "left_semi").select(
         "seq", F.lit("stock").alias("kind"), F.col("product_id").alias("key"),
-        F.col("stock").alias("capacity"), "need", "use",
+        F.col("stock").alias("capacity"),
+        *[F.least(F.col(c), F.lit(BEYOND_ANY_STOCK)).cast("long").alias(c) for c in ("need", "use")],
     )
     id_claims = candidates.select(
         "seq", F.lit("txn").alias("kind"), F.col("transaction_id").alias("key"),
         F.lit(1).cast("long").alias("capacity"), F.lit(1).cast("long").alias("need"),
         F.lit(1).cast("long").alias("use"),
     )
-    decisions = admit(candidates, stock_claims.unionByName(id_claims), range_rows=range_rows)
+    decisions = admit(candidates, stock_claims.unionByName(id_claims), slice_claims=slice_claims)
     accepted = cut_lineage(decisions.where("accepted").select("seq"))
 
     verdicts = cut_lineage(_reason_codes(checked, items, per_product, accepted, stock_check,
@@ -200,7 +199,7 @@ def _with_restocked_stock(per_product: DataFrame, restocks: DataFrame, range_row
     """Replace each claim's ``stock`` with the stock plus restocks that came before it."""
     events = restocks.select(
         "seq", "product_id", F.col("add_stock").alias("_add"), F.lit(False).alias("_claim"),
-        *[F.lit(None).cast("long").alias(c) for c in ("use", "need", "stock")],
+        *[F.lit(None).cast("decimal(38,0)").alias(c) for c in ("use", "need")], F.lit(None).cast("long").alias("stock"),
     ).unionByName(per_product.select(
         "seq", "product_id", F.lit(0).cast("long").alias("_add"), F.lit(True).alias("_claim"),
         "use", "need", "stock",
@@ -230,18 +229,18 @@ def _reason_codes(
     # units of earlier accepted baskets. Accepted use and the points to
     # evaluate go through one running sum per product.
     probes = per_product.join(rejected, "seq", "left_semi").select(
-        "seq", "product_id", F.lit(0).cast("long").alias("_acc"), F.lit(True).alias("_probe"), "stock",
+        "seq", "product_id", F.lit(0).cast("decimal(38,0)").alias("_acc"), F.lit(True).alias("_probe"), "stock",
         F.col("use").alias("_sum_need"),
     )
     acc_use = per_product.join(accepted, "seq", "left_semi").select(
         "seq", "product_id", F.col("use").alias("_acc"), F.lit(False).alias("_probe"),
-        F.lit(None).cast("long").alias("stock"), F.lit(None).cast("long").alias("_sum_need"),
+        F.lit(None).cast("long").alias("stock"), F.lit(None).cast("decimal(38,0)").alias("_sum_need"),
     )
     events = acc_use.unionByName(probes)
     available = (
         exclusive_running_sums(events, ["product_id"], "seq", {"_before": F.col("_acc")}, width)
         .where("_probe")
-        .select("seq", "product_id", (F.col("stock") - F.col("_before")).alias("available"), "_sum_need")
+        .select("seq", "product_id", (F.col("stock") - F.col("_before")).cast("long").alias("available"), "_sum_need")
     )
     rejected_items = items.join(rejected, "seq", "left_semi").join(available, ["seq", "product_id"], "left")
     item_need = F.col("_sum_need") if stock_check == "basket" else F.col("quantity")
@@ -279,7 +278,7 @@ def _reason_codes(
         .when(~F.col("_id_ok"), F.lit(S.INVALID_TRANSACTION_ID))
         .when(~F.col("_cust_ok"), F.lit(S.CUSTOMER_NOT_FOUND))
         .when(~F.col("_emp_ok"), F.lit(S.EMPLOYEE_NOT_FOUND))
-        .when(F.col("payment_method").isNull(), F.lit(S.NULL_VALUE))
+        .when(~F.col("_complete"), F.lit(S.NULL_VALUE))
         .when(duplicate, F.lit(S.DUPLICATE_KEY))
     )
     basket_message = (
@@ -290,7 +289,7 @@ def _reason_codes(
         .when(~F.col("_id_ok"), F.format_string("%s is not a 12-character sale id", "transaction_id"))
         .when(~F.col("_cust_ok"), F.format_string("No customer is registered as %s", "cust_id"))
         .when(~F.col("_emp_ok"), F.format_string("No employee is registered as %s", "employee_id"))
-        .when(F.col("payment_method").isNull(), F.lit("Payment method is required."))
+        .when(~F.col("_complete"), F.lit("A sale needs an id and a payment method."))
         .when(duplicate, F.format_string("Transaction ID already exists: %s", "transaction_id"))
     )
     return coded.select(
