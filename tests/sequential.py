@@ -29,9 +29,10 @@ def parse_items(product_ids, quantities):
     return items
 
 
-def checkout_model(requests, products, customers, employees, used_ids, stock_check="basket"):
+def checkout_model(requests, products, customers, employees, used_ids, stock_check="basket", short=None):
     """requests: iterable of dicts (checkout log rows). Returns {seq: (status, code, tq, tp)}
-    and the final stock dict."""
+    and the final stock dict. ``short`` collects (product, units asked, units available) of
+    baskets turned away for a shortage."""
     price = {pid: p for pid, (p, _) in products.items()}
     stock = {pid: s for pid, (_, s) in products.items()}
     used = set(used_ids)
@@ -56,6 +57,8 @@ def checkout_model(requests, products, customers, employees, used_ids, stock_che
                 need = sums[pid] if stock_check == "basket" else q
                 if need > stock[pid]:
                     code = "INSUFFICIENT_STOCK"
+                    if short is not None:
+                        short.append((pid, need, stock[pid]))
             if code:
                 break
         tq = sum(q for _, _, q in items if q is not None)
@@ -167,8 +170,11 @@ def add_customers_model(requests, stored):
 
 def replay_model(logs, store):
     """logs: {log_name: rows}; store: {table: rows}. Applies every request of the four
-    logs one at a time in global seq order. Returns {seq: (log_name, status, code)}
-    and the final stock."""
+    logs one at a time in global seq order. Returns {seq: (log_name, key, status, code)},
+    the final stock, and {(seq, product): (reason, change, stock after)}."""
+    keys = {"product_requests": "product_id", "restock_requests": "product_id", "customer_requests": "cust_id",
+            "checkout_requests": "transaction_id"}
+    ledger = {}
     products = {p["product_id"]: dict(p) for p in store["products"]}
     people = [dict(c) for c in store["customers"]]
     employees = {e["employee_id"] for e in store["employees"]}
@@ -184,6 +190,7 @@ def replay_model(logs, store):
             code = add_products_model([r], list(products.values()))[seq][1]
             if code is None:
                 products[r["product_id"]] = dict(r)
+                ledger[(seq, r["product_id"])] = ("opening", r["stock"], r["stock"])
         elif name == "restock_requests":
             if r["product_id"] not in products:
                 code = "PRODUCT_NOT_FOUND"
@@ -194,6 +201,7 @@ def replay_model(logs, store):
             else:
                 code = None
                 products[r["product_id"]]["stock"] += r["add_stock"]
+                ledger[(seq, r["product_id"])] = ("restock", r["add_stock"], products[r["product_id"]]["stock"])
         elif name == "customer_requests":
             code = add_customers_model([r], people)[seq][1]
             if code is None:
@@ -205,7 +213,8 @@ def replay_model(logs, store):
             code = res[seq][1]
             if code is None:
                 used.add(r["transaction_id"])
-                for k, v in stock.items():
-                    products[k]["stock"] = v
-        out[seq] = (name, "accepted" if code is None else "rejected", code)
-    return out, {k: p["stock"] for k, p in products.items()}
+                for k in {pid for _, pid, _ in parse_items(r["product_ids"], r["quantities"])}:
+                    ledger[(seq, k)] = ("sale", stock[k] - products[k]["stock"], stock[k])
+                    products[k]["stock"] = stock[k]
+        out[seq] = (name, r[keys[name]], "accepted" if code is None else "rejected", code)
+    return out, {k: p["stock"] for k, p in products.items()}, ledger

@@ -15,6 +15,7 @@ from tillflow.operators.baskets import basket_items, basket_totals, price_items,
 from tillflow.functions.ordering import distinct_by_seq
 from tillflow.plans import reports
 from tillflow.session import run_time
+from tillflow.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -28,15 +29,18 @@ class WrittenCheckout:
     rejects: DataFrame
 
 
+def _checkout(spark: SparkSession, root: str, store: Store, now: datetime, stock_check: str = "basket") -> co.CheckoutResult:
+    return co.checkout(
+        open_log(spark, root, "checkout_requests"), store.products, store.customers, store.employees,
+        store.txn_headers.select("transaction_id"), now=now, stock_check=stock_check,
+    )
+
+
 def apply_checkout_log(spark: SparkSession, root: str, *, stock_check: str = "basket",
                        now: datetime | None = None, job: str = "checkout") -> WrittenCheckout:
     """Run the checkout log against the store and write headers, lines, the products
     snapshot, rejects and per-request outcomes to a new run folder."""
-    store = open_store(spark, root)
-    result = co.checkout(
-        open_log(spark, root, "checkout_requests"), store.products, store.customers, store.employees,
-        store.txn_headers.select("transaction_id"), now=run_time(now), stock_check=stock_check,
-    )
+    result = _checkout(spark, root, open_store(spark, root), run_time(now), stock_check)
     run = RunFolder(spark, job)
     return WrittenCheckout(
         outcomes=run.write("outcomes", result.outcomes),
@@ -104,6 +108,17 @@ def checkout_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def lost_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose shortage turned whole baskets away: how many, the units those asked
+    for and the units that were missing."""
+    store = open_store(spark, root)
+    short = _checkout(spark, root, store, run_time()).shortages
+    lost = short.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("baskets_lost"), F.sum("asked").cast("decimal(38,0)").alias("units_asked"),
+        F.sum(F.col("asked") - F.col("available")).cast("decimal(38,0)").alias("units_short"))
+    return store.products.select("product_id", "name").join(lost, "product_id")
+
+
 LOW_STOCK_THRESHOLD = 10
 
 

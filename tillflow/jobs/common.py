@@ -17,11 +17,11 @@ def open_log(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class RunFolder:
-    """A folder no earlier run used; outputs are written once and read back."""
+    """A folder no earlier run used, or a new one given; outputs are written once and read back."""
 
-    def __init__(self, spark: SparkSession, job: str):
+    def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
         self.spark = spark
-        self.path = new_run_dir(spark, job)
+        self.path = folder or new_run_dir(spark, job)
 
     def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
         target = f"{self.path}/{name}"

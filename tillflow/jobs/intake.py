@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.jobs.common import RunFolder, open_log, open_store
 from tillflow.operators import intake
+from tillflow.operators.append import Appended, append
 
 
-def _write(spark: SparkSession, job: str, result: intake.IntakeResult, table_name: str):
+def _write(spark: SparkSession, job: str, result: intake.IntakeResult | Appended, table_name: str):
     run = RunFolder(spark, job)
     return (
         run.write("outcomes", result.outcomes),
@@ -74,21 +76,10 @@ def missing_keys(spark: SparkSession, root: str) -> DataFrame:
     return intake.missing_products(open_log(spark, root, "restock_requests"), open_store(spark, root).products)
 
 
-
-def replay_request_log(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the four request logs interleaved by global seq; writes the resulting
-    store and the rejects, and returns every request's outcome."""
-    from tillflow.operators.replay import replay
-    from tillflow.session import run_time
-    from tillflow.sources.store import save_store
-
-    store = open_store(spark, root)
-    result = replay(
-        store, open_log(spark, root, "checkout_requests"), open_log(spark, root, "product_requests"),
-        open_log(spark, root, "restock_requests"), open_log(spark, root, "customer_requests"), now=run_time(),
-    )
-    run = RunFolder(spark, "replay_request_log")
-    outcomes = run.write("outcomes", result.outcomes)
-    run.write("rejects", result.rejects)
-    save_store(result.store, f"{run.path}/store")
-    return outcomes
+def append_employees(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome per new employee, inserted under the table's constraints only; writes the
+    grown employee table and the rejects."""
+    employees = open_store(spark, root).employees
+    result = append("employees", employees, open_log(spark, root, "employee_requests"))
+    outcomes = _write(spark, "append_employees", result, "employees")[0]
+    return outcomes.select("seq", F.col("key").alias("employee_id"), "status", "code")

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillflow.jobs.common import RunFolder, open_store
+from tillflow.functions.ordering import distinct_by_seq
+from tillflow.jobs.common import RunFolder, open_log, open_store
 from tillflow.plans import analytics as A
 from tillflow.plans import reports as R
 from tillflow.plans import search as Q
+from tillflow.plans import views
+from tillflow.plans.matching import best_matches
+from tillflow.plans.restocking import restock_requests
 
 
 def product_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -118,3 +125,31 @@ def sql_views(spark: SparkSession, root: str) -> DataFrame:
 
     register_views(spark, open_store(spark, root))
     return spark.sql(DAILY_SALES_VIEW_SQL)
+
+
+def publish_reports(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the three reports to ``folder`` under the shop's own labels; returns the rows and units of
+    each, counted in the written tables."""
+    run = RunFolder(spark, "publish_reports", folder)
+    counts = []
+    for name, report in views.store_reports(open_store(spark, root)).items():
+        units = views.LABELS[name]["quantity" if name == "receipts" else "units_sold"]
+        counts.append(run.write(name, views.with_labels(report, name)).agg(
+            F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(F.sum(units), F.lit(0)).alias("units")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def similar_products(spark: SparkSession, root: str) -> DataFrame:
+    """For each new-product request, the stored products whose names match best."""
+    products = open_store(spark, root).products
+    run = RunFolder(spark, "similar_products")
+    terms = run.write("terms", Q.postings(products), sort_by=["term"])
+    requests = distinct_by_seq(open_log(spark, root, "product_requests"))
+    return best_matches(requests.select("seq", F.col("name").alias("query")), terms, products.count())
+
+
+def restock_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Restock requests that cover the coming month's demand and its ups and downs."""
+    store = open_store(spark, root)
+    return restock_requests(store.txn_headers, store.txn_details, store.products)

@@ -14,6 +14,7 @@ from tillflow import schema as S
 from tillflow.jobs.common import open_store
 from tillflow.session import new_run_dir
 from tillflow.streaming import jobs as sj
+from tillflow.streaming import late
 
 
 def _run(spark: SparkSession, name: str, folder: str | None) -> sj.StreamRun:
@@ -57,3 +58,11 @@ def stream_restock(spark: SparkSession, root: str, folder: str | None = None) ->
     log = sj.stream_restock(spark, root, products, _run(spark, "stream_restock", folder))
     last = log.read_last("products", S.PRODUCTS)
     return last if last is not None else products
+
+
+def stream_checkout_late_report(spark: SparkSession, root: str, folder: str | None = None,
+                                files_per_batch: int | None = None) -> DataFrame:
+    """Daily sales per till day; a day becomes final a week after its end."""
+    log = sj.stream_checkout(spark, root, open_store(spark, root), _run(spark, "stream_checkout_late_report", folder),
+                             files_per_batch, more=late.late_report)
+    return late.report_days(log)

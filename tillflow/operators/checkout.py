@@ -72,6 +72,7 @@ class CheckoutResult:
     products: DataFrame
     rejects: DataFrame
     items: DataFrame
+    shortages: DataFrame
 
     @property
     def stock(self) -> DataFrame:
@@ -192,7 +193,8 @@ def checkout(
         )
     new_products = deduct_stock(stocked, lines)
     rejects = verdicts.where(F.col("code").isNotNull()).select("seq", "code", "message")
-    return CheckoutResult(outcomes, headers, lines, new_products, rejects, items)
+    shortages = verdicts.where(F.col("code") == S.INSUFFICIENT_STOCK).select("seq", "_short.*")
+    return CheckoutResult(outcomes, headers, lines, new_products, rejects, items, shortages)
 
 
 def _with_restocked_stock(per_product: DataFrame, restocks: DataFrame, range_rows: int) -> DataFrame:
@@ -219,7 +221,8 @@ def _reason_codes(
     stock_check: str,
     width: int,
 ) -> DataFrame:
-    """Every request with its totals, ``code`` (null when accepted) and ``message``."""
+    """Every request with its totals, ``code`` (null when accepted), ``message`` and, as
+    ``_short``, the product of its first bad item with the units asked and available."""
     is_accepted = checked.join(accepted.withColumn("_accepted", F.lit(True)), "seq", "left").fillna(
         False, ["_accepted"]
     )
@@ -260,8 +263,11 @@ def _reason_codes(
         rejected_items.withColumn("_code", item_code)
         .where(F.col("_code").isNotNull())
         .groupBy("seq")
-        .agg(F.min(F.struct("pos", F.col("_code").alias("code"), item_message.alias("message"))).alias("_first"))
-        .select("seq", F.col("_first.code").alias("_item_code"), F.col("_first.message").alias("_item_message"))
+        .agg(F.min(F.struct("pos", F.col("_code").alias("code"), item_message.alias("message"),
+                            F.struct("product_id", F.col("_sum_need").alias("asked"), "available").alias("short")))
+             .alias("_first"))
+        .select("seq", F.col("_first.code").alias("_item_code"), F.col("_first.message").alias("_item_message"),
+                F.col("_first.short").alias("_short"))
     )
 
     # A well-formed id taken by an earlier accepted request of this batch.
@@ -295,7 +301,7 @@ def _reason_codes(
     return coded.select(
         "seq", "transaction_id", "cust_id", "employee_id", "payment_method", "date",
         "item_count", "total_quantity", "total_payment",
-        basket_code.alias("code"), basket_message.alias("message"),
+        basket_code.alias("code"), basket_message.alias("message"), "_short",
     )
 
 

@@ -50,14 +50,19 @@ def with_labels(report: DataFrame, name: str) -> DataFrame:
     return report.select(*[F.col(c).alias(labels.get(c, c)) for c in report.columns])
 
 
-def register_views(spark: SparkSession, store: Store, labelled: bool = False) -> list[str]:
-    """Register the reports over ``store`` as temporary views; returns their names."""
-    frames = {
+def store_reports(store: Store) -> dict[str, DataFrame]:
+    """The three reports over ``store``, by name."""
+    return {
         "receipts": reports.receipts(store.txn_headers, store.txn_details, store.customers,
                                      store.employees, store.products),
         "product_sales": reports.product_sales(store.products, store.txn_details),
         "daily_sales": reports.daily_sales(store.txn_headers),
     }
+
+
+def register_views(spark: SparkSession, store: Store, labelled: bool = False) -> list[str]:
+    """Register the reports over ``store`` as temporary views; returns their names."""
+    frames = store_reports(store)
     for name, df in frames.items():
         (with_labels(df, name) if labelled else df).createOrReplaceTempView(name)
     return list(frames)

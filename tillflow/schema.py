@@ -41,6 +41,10 @@ CUSTOMER_REQUESTS = _struct(
     ("seq", L), ("cust_id", S), ("name", S), ("phone", S), ("gender", S), ("address", S),
 )
 
+EMPLOYEE_REQUESTS = _struct(
+    ("seq", L), ("employee_id", S), ("name", S), ("role", S), ("phone", S), ("address", S),
+)
+
 # The five store tables, in the order they are listed everywhere.
 STORE_TABLES: dict[str, T.StructType] = {
     "customers": CUSTOMERS,
@@ -58,6 +62,9 @@ REQUEST_LOGS: dict[str, T.StructType] = {
     "customer_requests": CUSTOMER_REQUESTS,
 }
 
+# Every log that can be read; new employees are ordered by a seq of their own.
+LOGS = REQUEST_LOGS | {"employee_requests": EMPLOYEE_REQUESTS}
+
 ID_LENGTH = 12
 
 # Declared maximum lengths in characters, per table and column.

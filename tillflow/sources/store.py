@@ -50,7 +50,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_log(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw request log under its declared schema."""
-    return read_table(spark, table_path(root, name), S.REQUEST_LOGS[name])
+    return read_table(spark, table_path(root, name), S.LOGS[name])
 
 
 def read_store_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Per-micro-batch outputs with completion markers.
+"""Outputs written batch by batch, or step by step, with completion markers.
 
-Each micro-batch writes its tables under ``<root>/batch=<id>/attempt=<uuid>/``
+Each batch writes its tables under ``<root>/batch=<id>/attempt=<uuid>/``
 and then a marker ``<root>/batch=<id>/_complete-<uuid>.parquet`` naming that
 attempt. Readers only see attempts with a marker, so a batch interrupted
 half-way is invisible, and a replayed batch that already has a marker is
@@ -20,29 +20,47 @@ from pyspark.errors import AnalysisException
 _MARKER = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
 
 
+class Incomplete(LookupError):
+    """A batch was asked for whose outputs are not all there."""
+
+
 class BatchLog:
-    """The committed outputs of one streaming job. ``query`` is the running
-    streaming query when the job was started with a processing-time trigger."""
+    """The committed outputs of one streaming job, or of the steps of a longer one.
+    ``query`` is the running streaming query when the job was started with a
+    processing-time trigger. One process writes at a time, so markers are read once."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.query = None
+        self._completed: dict[int, str] | None = None
 
     def completed(self) -> list[tuple[int, str]]:
         """``(batch_id, attempt)`` of every completed batch, by batch id (a small list)."""
+        if self._completed is None:
+            self._completed = {}
+            for row in self._markers():
+                self._completed.setdefault(row.batch_id, row.attempt)
+        return sorted(self._completed.items())
+
+    def _markers(self) -> list:
         try:
-            rows = self.spark.read.schema(_MARKER).parquet(f"{self.root}/batch=*/_complete-*.parquet").collect()
-        except AnalysisException:
+            return self.spark.read.schema(_MARKER).parquet(f"{self.root}/batch=*/_complete-*.parquet").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
-        first = {}
-        for r in rows:
-            first.setdefault(r.batch_id, r.attempt)
-        return sorted(first.items())
 
     def is_complete(self, batch_id: int) -> bool:
         return any(b == batch_id for b, _ in self.completed())
 
+    def folder(self, batch_id: int) -> str:
+        """The folder with the tables of a completed batch."""
+        attempts = dict(self.completed())
+        if batch_id not in attempts:
+            raise Incomplete(f"{self.root}: batch {batch_id} is not complete")
+        return f"{self.root}/batch={batch_id}/attempt={attempts[batch_id]}"
+
     def _paths(self, table: str) -> list[str]:
         return [f"{self.root}/batch={b}/attempt={a}/{table}" for b, a in self.completed()]
 
@@ -68,6 +86,7 @@ class BatchLog:
             df.write.mode("errorifexists").parquet(f"{base}/attempt={attempt}/{name}")
         marker = self.spark.createDataFrame([(batch_id, attempt)], _MARKER)
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{base}/_complete-{attempt}.parquet")
+        self._completed[batch_id] = attempt
         return True
 
 

@@ -15,6 +15,7 @@ already accepted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,8 +86,10 @@ def _run(stream: DataFrame, handler, run: StreamRun):
     return query
 
 
-def checkout_batch_handler(spark: SparkSession, store: Store, log: BatchLog, *, stock_check: str = "basket"):
-    """The ``foreachBatch`` function applying one micro-batch of checkout requests."""
+def checkout_batch_handler(spark: SparkSession, store: Store, log: BatchLog, *, stock_check: str = "basket",
+                           more: Callable[[DataFrame, DataFrame, BatchLog], dict[str, DataFrame]] | None = None):
+    """The ``foreachBatch`` function applying one micro-batch of checkout requests. ``more``
+    makes further tables of a batch from its requests and its accepted ones."""
 
     def handle(requests: DataFrame, batch_id: int) -> None:
         if log.is_complete(batch_id):
@@ -100,8 +103,9 @@ def checkout_batch_handler(spark: SparkSession, store: Store, log: BatchLog, *,
                              now=run_time(), stock_check=stock_check)
         # Per day of the request's own date: a request without one counts under a
         # null day (its stored header carries the batch's run time instead).
-        accepted = result.outcomes.where(F.col("code").isNull()).select("seq", "total_quantity", "total_payment")
-        daily = daily_sales(accepted.join(fresh.dropDuplicates(["seq"]).select("seq", "date"), "seq"))
+        accepted = result.outcomes.where(F.col("code").isNull()).select("seq", "total_quantity", "total_payment").join(
+            fresh.dropDuplicates(["seq"]).select("seq", "date", "received_at"), "seq")
+        daily = daily_sales(accepted)
         sold = result.lines.groupBy("product_id").agg(
             F.sum("quantity").alias("units_sold"), F.sum("total_price").alias("revenue")
         )
@@ -115,17 +119,19 @@ def checkout_batch_handler(spark: SparkSession, store: Store, log: BatchLog, *,
                                     ["transaction_count", "units_sold", "revenue"]),
             "product_sales": sum_into(log.read_last("product_sales", PRODUCT_TOTALS), sold, ["product_id"],
                                       ["units_sold", "revenue"]),
+            **(more(requests, accepted, log) if more else {}),
         })
 
     return handle
 
 
 def stream_checkout(spark: SparkSession, log_root: str, store: Store, run: StreamRun,
-                    files_per_batch: int | None = None) -> BatchLog:
-    """Apply the checkout log under ``log_root`` as a stream; returns its batch log."""
+                    files_per_batch: int | None = None, more=None) -> BatchLog:
+    """Apply the checkout log under ``log_root`` as a stream; returns its batch log. For
+    ``more`` see :func:`checkout_batch_handler`."""
     log = BatchLog(spark, run.outputs)
     stream = log_stream(spark, log_root, "checkout_requests", S.CHECKOUT_REQUESTS, files_per_batch)
-    log.query = _run(stream, checkout_batch_handler(spark, store, log), run)
+    log.query = _run(stream, checkout_batch_handler(spark, store, log, more=more), run)
     return log
 
 
