@@ -7,7 +7,8 @@ of lower orders, counted over both classes, so letters that neither class has se
 context say nothing. Toxic texts are mostly ordinary words, so each of their words comes
 from the toxic model only with a small probability, else from the ordinary one. What a text
 scores is the difference of its two log-likelihoods, divided by its number of words, and
-turned into a probability by a logistic curve.
+turned into a probability by the monotone curve that fits labelled texts best; each of
+those is judged by models that haven't seen it.
 
 The models are fitted on a bounded sample of labelled rows. Defined results: a null or
 blank text scores 0; repeated rows score alike; without labels of both classes every
@@ -30,12 +31,13 @@ from tillflow.llm.tables import documents
 
 #: Rows per class that the models are fitted on.
 TRAINING_ROWS = {1: 5000, 0: 7000}
-#: One training text in so many is kept for the curve from evidence to score.
-CALIBRATION_SHARE = 4
+#: Parts of the training texts that are judged, in turn, by models of all other parts.
+CALIBRATION_PARTS = 4
 CONTEXT = 5
-DISCOUNT = 0.75
+#: This and the next setting order training texts best when each is judged unseen.
+DISCOUNT = 0.95
 #: Share of a toxic text's words that the toxic model speaks for.
-TOXIC_WORDS = 0.001
+TOXIC_WORDS = 0.003
 SCORE_CHUNK = 1 << 21
 THRESHOLD = 0.3
 SCHEMA = "doc_id long, score double"
@@ -70,10 +72,12 @@ def _counted(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 class ToxicityModel:
-    """Log-likelihood ratios of letters after their context, and the curve from ratio to score."""
+    """Log-likelihood ratios of letters after their context, and the curve from ratio to
+    score: points between which it is straight."""
 
-    def __init__(self, grams: HashTable, backoff: HashTable, slope: float, bias: float):
-        self.grams, self.backoff, self.slope, self.bias = grams, backoff, slope, bias
+    def __init__(self, grams: HashTable, backoff: HashTable):
+        self.grams, self.backoff = grams, backoff
+        self.curve = np.zeros(1), np.zeros(1)
 
     def word_ratios(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """log P(word | toxic text) - log P(word | ordinary text) of each word."""
@@ -99,25 +103,32 @@ class ToxicityModel:
 
     def score(self, chunk: packed.Chunk) -> np.ndarray:
         evidence = self.evidence(chunk)
-        return np.where(np.isnan(evidence), 0, 1 / (1 + np.exp(-np.clip(self.slope * _scaled(evidence) + self.bias, -50, 50))))
+        return np.where(np.isnan(evidence), 0, np.interp(evidence, *self.curve))
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel | None:
     """The two models over labelled texts, or None unless both classes occur. The curve comes
-    from texts that a first pair of models hasn't seen: of its own texts a model is too sure."""
+    from texts that the judging models haven't seen: of its own texts a model is too sure."""
     if toxic.all() or not toxic.any():
         return None
     model = count_letters(texts, toxic)
-    unseen = np.arange(len(toxic)) % CALIBRATION_SHARE == 0
-    first, told = model, np.ones(len(toxic), dtype=bool)
-    if len(set(toxic[unseen])) == len(set(toxic[~unseen])) == 2:
-        first, told = count_letters(texts.filter(pa.array(~unseen)), toxic[~unseen]), unseen
-    evidence = np.concatenate([first.evidence(chunk) for chunk in packed.chunks(texts.filter(pa.array(told)), SCORE_CHUNK)])
+    evidence, part = np.full(len(toxic), np.nan), np.arange(len(toxic)) % CALIBRATION_PARTS
+    for i in range(CALIBRATION_PARTS):
+        judged, others = part == i, part != i
+        if toxic[others].any() and not toxic[others].all():
+            evidence[judged] = _evidence(count_letters(texts.filter(pa.array(others)), toxic[others]), texts.filter(pa.array(judged)))
+    if np.isnan(evidence).all():  # too few texts to set any aside
+        evidence = _evidence(model, texts)
     there = ~np.isnan(evidence)
-    model.slope, model.bias = _logistic_curve(evidence[there], toxic[told][there])
+    if there.any():
+        model.curve = _monotone_curve(evidence[there], toxic[there])
     return model
 
 
+def _evidence(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
+    return np.concatenate([np.zeros(0), *(model.evidence(chunk) for chunk in packed.chunks(texts, SCORE_CHUNK))])
+
+
 def count_letters(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """The two models, still without their curve."""
     spelled, hashes, n_toxic, n_all = [], [], [], []
@@ -149,7 +160,7 @@ def count_letters(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         seen = np.maximum(count - DISCOUNT, 0) / np.maximum(total[where], 1)
         ratio += sign * np.log(seen + rest[where] * shared)
         left += sign * np.log(rest)
-    return ToxicityModel(HashTable(grams, ratio, np.nan), HashTable(context, left, 0.0), 1.0, 0.0)
+    return ToxicityModel(HashTable(grams, ratio, np.nan), HashTable(context, left, 0.0))
 
 
 def _shared_probability(grams: np.ndarray) -> np.ndarray:
@@ -171,24 +182,21 @@ def _shared_probability(grams: np.ndarray) -> np.ndarray:
     return below
 
 
-def _scaled(evidence: np.ndarray) -> np.ndarray:
-    """Evidence by order of magnitude: a single toxic word in a hundred already weighs much
-    more than all that chance leaves in ordinary texts."""
-    return np.log(np.maximum(evidence, 0) + 1e-3)
-
-
-def _logistic_curve(evidence: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and bias of the logistic curve through the labelled evidence, by Newton's method."""
-    x = _scaled(evidence)
-    scale = x.std() or 1.0
-    design = np.column_stack([x / scale, np.ones(len(x))])
-    w = np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        gradient = design.T @ (p - y) + 1e-3 * w
-        hessian = (design * (p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2)
-        w -= np.clip(np.linalg.solve(hessian, gradient), -5, 5)
-    return float(w[0] / scale), float(w[1])
+def _monotone_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Evidence and share of toxic texts at points of the best curve that never falls.
+
+    Neighbours in order of evidence are pooled as long as the share would fall between them;
+    each pool gives a point in its middle."""
+    order = np.argsort(evidence, kind="stable")
+    pools: list[tuple[float, float, int, int]] = []  # lowest and highest evidence, toxic texts, texts
+    for x, y in zip(evidence[order].tolist(), toxic[order].tolist()):
+        pool = (x, x, int(y), 1)
+        while pools and pools[-1][2] * pool[3] >= pool[2] * pools[-1][3]:
+            low, _, bad, n = pools.pop()
+            pool = (low, pool[1], bad + pool[2], n + pool[3])
+        pools.append(pool)
+    low, high, bad, n = np.array(pools).T
+    return (low + high) / 2, bad / n
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
