@@ -86,6 +86,27 @@ def test_similar_sets_with_unlike_signatures(spark):
     assert {r.label for r in near_duplicates.group_sets(members, confirm).collect()} == {0}
 
 
+def test_copies_edited_to_about_the_threshold(spark):
+    """A large group in which most pairs just miss the similarity, some chains of pairs reach it."""
+    rng = np.random.default_rng(8)
+    texts = []
+    for i in range(150):
+        own = [f"word{k}" for k in range(90)]
+        for k in rng.choice(90, rng.integers(2, 8), replace=False):
+            own[k] = f"edit{i}x{k}" if k % 2 else "same"
+        texts.append(own)
+    sets = [{*zip(t, t[1:])} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                group = [group[b] if g == group[a] else g for g in group]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(frame, width=2).collect()}
+    assert got == {i: group.index(g) for i, g in enumerate(group)}
+    assert 10 < len(set(group)) < 140
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = mixing.mix_plan(docs).toPandas()
     assert len(rows) == docs.count() and (rows.taken <= 3 * rows["size"]).all()

@@ -13,8 +13,10 @@ paired with one another: each is compared with the smallest one it meets. That c
 nearly everything. Where a key still holds several groups, its sets are indexed once more,
 under their rarest shingles; two sets similar enough have one of these in common for
 certain, while copies that were edited too much mostly have none. Under these keys a few
-sets, the centres, are compared with those of other groups, eight times as many in each
-round, until nothing is left to compare. Links count only if the full sets confirm them.
+sets, the centres, meet those of other groups, eight times as many in each round, until
+none is left. Where a shared shingle is the rarest that two sets have in common, only those
+behind it can be common, too: pairs for which these are too few are dropped before their
+sets are read. Links count only if the full sets confirm them.
 
 Defined results: a text without words has no shingles and is a group of its own; rows that
 repeat a doc_id are separate documents; a null doc_id is its group's last choice; columns
@@ -107,7 +109,8 @@ def shared_keys(sets: DataFrame, keys_of, percent: int | None = None) -> DataFra
     """``(key, set_id)`` for every key that two or more of ``sets`` have.
 
     With ``percent``, only for the rarest keys of each set, as many as it takes for two sets
-    of that similarity to have one of them in common for certain.
+    of that similarity to have one of them in common for certain; ``n`` is then the set's
+    size and ``rest`` how many of its keys, this one included, are as common or commoner.
     """
     dealt, shards = blocks.in_blocks(sets, by="set_id")
 
@@ -127,18 +130,22 @@ def shared_keys(sets: DataFrame, keys_of, percent: int | None = None) -> DataFra
         keys, row = keys_of(table)
         distinct, which = np.unique(keys, return_inverse=True)
         count = blocks.in_key_order(distinct, shards, replies, np.uint32)[which]
+        places = {}
         if percent is not None:
             order = np.lexsort((keys, count, row))
             keys, row, count = keys[order], row[order], count[order]
             size = np.bincount(row)
             place = np.arange(len(row)) - (np.cumsum(size) - size)[row]
             rare = place <= (size - -(-size * percent // 100))[row]
-            keys, row, count = keys[rare], row[rare], count[rare]
+            keys, row, count, place = keys[rare], row[rare], count[rare], place[rare]
+            places = {"n": size[row], "rest": size[row] - place}
         shared = count > 1
-        return pa.table({"key": keys[shared].view(np.int64), "set_id": table["set_id"].to_numpy()[row[shared]]})
+        return pa.table({"key": keys[shared].view(np.int64), "set_id": table["set_id"].to_numpy()[row[shared]],
+                         **{name: values[shared] for name, values in places.items()}})
 
     found = dealt.groupBy("block").applyInArrow(send, blocks.MESSAGE).groupBy("shard").applyInArrow(answer, blocks.MESSAGE)
-    return dealt.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(keep, "key long, set_id long")
+    return dealt.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+        keep, "key long, set_id long" + ", n long, rest long" * (percent is not None))
 
 
 def _close():
@@ -220,13 +227,14 @@ def group_sets(members: DataFrame, confirm: Confirmer) -> DataFrame:
     while not (open_ := _undecided(members, labels)).isEmpty():
         centres *= CENTRES_PER_ROUND
         lot = F.pmod(F.xxhash64(F.lit(centres), "set_id"), F.lit(centres))
-        chosen = open_.groupBy("key", lot.alias("lot")).agg(F.min_by(F.struct("set_id", "label"), "set_id").alias("c"))
-        chosen = chosen.select("key", F.col("c.set_id").alias("centre"), F.col("c.label").alias("centre_label"))
-        pairs = open_.join(chosen, "key").where("label <> centre_label")
+        chosen = open_.groupBy("key", lot.alias("lot")).agg(F.min_by(F.struct("set_id", "label", "n", "rest"), "set_id").alias("c"))
+        chosen = chosen.select("key", *[F.col(f"c.{c}").alias(f"c_{c}") for c in ("label", "n", "rest")], F.col("c.set_id").alias("centre"))
+        enough = F.least("rest", "c_rest") * (100 + confirm.percent) >= (F.col("n") + F.col("c_n")) * confirm.percent
+        pairs = open_.join(chosen, "key").where((F.col("label") != F.col("c_label")) & enough)
         pairs = pairs.select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct()
         labels = _relabel(labels, confirm(pairs, by_signature=False))
         # A centre has met all others under its key.
-        members = open_.select("key", "set_id").join(
+        members = open_.drop("label").join(
             chosen.select("key", F.col("centre").alias("set_id")), ["key", "set_id"], "left_anti")
     return labels
 
