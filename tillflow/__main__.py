@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tillflow.jobs import checkout, integrity, intake, replay, reports, store, streaming
+from tillflow.jobs import checkout, cleaning, integrity, intake, replay, reports, store, streaming
 
-MODULES = [store, reports, integrity, checkout, intake, replay, streaming]
+MODULES = [store, cleaning, reports, integrity, checkout, intake, replay, streaming]
 
 
 def available_jobs() -> dict[str, object]:

@@ -12,7 +12,8 @@ from tillflow import schema as S
 from tillflow.jobs.common import RunFolder, open_log, open_store
 from tillflow.operators import checkout as co
 from tillflow.operators.baskets import basket_items, basket_totals, price_items, with_sale_time
-from tillflow.functions.ordering import distinct_by_seq
+from tillflow.functions.ordering import cut_lineage, distinct_by_seq
+from tillflow.operators.intake import restock
 from tillflow.plans import reports
 from tillflow.session import run_time
 from tillflow.sources.store import Store
@@ -108,6 +109,32 @@ def checkout_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _tidied(requests: DataFrame) -> DataFrame:
+    """Requests without blanks around ids and commas, and with ids in capitals."""
+    small, capital = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    for column in ("cust_id", "employee_id", "product_ids", "quantities"):
+        tidy = F.trim(F.regexp_replace(column, " *, *", ","))
+        requests = requests.withColumn(column, tidy if column == "quantities" else F.translate(tidy, small, capital))
+    return requests
+
+
+def retry_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected requests applied once more after restocking, with typing slips corrected;
+    writes the recovered sales, the stock after them and what was rejected again."""
+    store, now = open_store(spark, root), run_time()
+    first = _checkout(spark, root, store, now)
+    rejected = first.outcomes.where(F.col("status") == S.REJECTED).select("seq", F.col("code").alias("first_code"))
+    requests = distinct_by_seq(open_log(spark, root, "checkout_requests")).join(rejected, "seq", "left_semi")
+    stocked = restock(open_log(spark, root, "restock_requests"), first.products).table
+    used = store.txn_headers.select("transaction_id").unionByName(first.headers.select("transaction_id"))
+    again = co.checkout(_tidied(requests), cut_lineage(stocked), store.customers, store.employees, used, now=now)
+    run = RunFolder(spark, "retry_rejects")
+    for name in ("headers", "lines", "products", "rejects"):
+        run.write(name, getattr(again, name))
+    return run.write("outcomes", again.outcomes.join(rejected, "seq").select(
+        "seq", "transaction_id", "first_code", "status", "code", "total_quantity", "total_payment"))
+
+
 def lost_sales(spark: SparkSession, root: str) -> DataFrame:
     """Products whose shortage turned whole baskets away: how many, the units those asked
     for and the units that were missing."""

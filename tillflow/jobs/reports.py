@@ -153,3 +153,9 @@ def restock_plan(spark: SparkSession, root: str) -> DataFrame:
     """Restock requests that cover the coming month's demand and its ups and downs."""
     store = open_store(spark, root)
     return restock_requests(store.txn_headers, store.txn_details, store.products)
+
+
+def suggest_products(spark: SparkSession, root: str) -> DataFrame:
+    """For each checkout basket, three products to offer with it."""
+    store = open_store(spark, root)
+    return A.suggest_products(distinct_by_seq(open_log(spark, root, "checkout_requests")), store.products, store.txn_details)

@@ -195,7 +195,7 @@ FROM txn_details WHERE total_price IS DISTINCT FROM price * quantity
 """
 
 
-def _present(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_present(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: ``df[col]`` is among ``keys[key]``. The distinct keys are written
     out first, so that adaptive execution can split the rows of a very common value."""
     values = written(keys.select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct(), "known-keys")
@@ -220,8 +220,8 @@ def validate_headers(headers: DataFrame, customers: DataFrame, employees: DataFr
     Rules are applied to every row first; only the (few) failing rows are then
     made distinct, so the whole header table is never shuffled for that.
     """
-    flagged = _present(headers, "cust_id", customers, "cust_id", "_cust_known")
-    flagged = _present(flagged, "employee_id", employees, "employee_id", "_emp_known")
+    flagged = flag_present(headers, "cust_id", customers, "cust_id", "_cust_known")
+    flagged = flag_present(flagged, "employee_id", employees, "employee_id", "_emp_known")
     failing = flagged.withColumn("code", header_rule_code(id_length)).where(F.col("code").isNotNull())
     return failing.select(*headers.columns, "code").distinct().select(
         "transaction_id", "cust_id", "employee_id", "total_payment", "code"
@@ -282,8 +282,8 @@ def append_lines(headers: DataFrame, products: DataFrame, new_lines: DataFrame,
     the accepted new ones; other headers keep theirs. Stock does not move:
     only checkout deducts it."""
     cols = [f.name for f in S.TXN_DETAILS.fields]
-    flagged = _present(new_lines, "transaction_id", headers, "transaction_id", "_h")
-    flagged = _present(flagged, "product_id", products, "product_id", "_p")
+    flagged = flag_present(new_lines, "transaction_id", headers, "transaction_id", "_h")
+    flagged = flag_present(flagged, "product_id", products, "product_id", "_p")
     too_long = F.lit(False)
     for c, n in S.MAX_LENGTHS["txn_details"].items():
         too_long = too_long | F.coalesce(F.char_length(c) > n, F.lit(False))
@@ -325,7 +325,7 @@ FROM txn_headers h LEFT JOIN (SELECT transaction_id, SUM(quantity) AS q, SUM(tot
 """
 
 
-def _row_rules(store: Store, table: str) -> list[tuple[str, Column]]:
+def row_rules(store: Store, table: str) -> list[tuple[str, Column]]:
     """Per-row constraint tests of one table, as (rule label, violated?)."""
     rules: list[tuple[str, Column]] = []
     for c in S.REQUIRED.get(table, []):
@@ -354,7 +354,7 @@ def quarantine_invalid_rows(store: Store) -> Quarantine:
     for table, df in store.items():
         rows_read = df.groupBy().agg(F.count(F.lit(1)).alias("rows_read"))
         base = df if table == "txn_details" else df.distinct()
-        checks = _row_rules(store, table)
+        checks = row_rules(store, table)
         if table in S.PRIMARY_KEYS:
             key = S.PRIMARY_KEYS[table]
             repeated = base.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(
@@ -365,7 +365,7 @@ def quarantine_invalid_rows(store: Store) -> Quarantine:
             if child != table:
                 continue
             flag = f"_fk_{col}"
-            base = _present(base, col, store.table(parent), pcol, flag)
+            base = flag_present(base, col, store.table(parent), pcol, flag)
             checks.append((f"{S.MISSING_PARENT}:{col}", F.col(col).isNotNull() & ~F.col(flag)))
         failed = F.filter(
             F.array(*[F.when(test, F.lit(label)) for label, test in checks]), lambda x: x.isNotNull()
