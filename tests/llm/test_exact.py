@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import tokenizers
@@ -216,6 +218,29 @@ def test_main_text_inside_page_wide_elements():
         assert html_text.main_text(page) == expected
 
 
+def test_cut_equals_trying_every_labelling():
+    rng = np.random.default_rng(3)
+    for _ in range(150):
+        n = int(rng.integers(1, 9))
+        costs = [tuple(x) for x in rng.random((n, 2)) * 5]
+        ties = [(i, j, float(rng.random() * 3)) for j in range(n) for i in range(j) if rng.random() < 0.5]
+
+        def price(content):
+            return sum(c[1] if x else c[0] for c, x in zip(costs, content)) + sum(w for i, j, w in ties if content[i] != content[j])
+
+        assert math.isclose(price(html_text.minimum_cut(costs, ties)), min(map(price, product((False, True), repeat=n))))
+
+
+def test_odd_markup_keeps_its_text_and_takes_little_time():
+    # Made-up pages: an apostrophe in a bare value, tags that never end, very many and very deep blocks.
+    assert html_text.main_text("<p title=it's>First part.</p><p>I don't know.</p>") == "First part. I don't know."
+    started = time.monotonic()
+    assert len(html_text.main_text("i <n " * 16_000)) > 70_000
+    for page in ("<div class=menu>Home</div><p>Some words of a paragraph.</p>" * 10_000, "<div>deep" * 20_000, "<nav>x" * 20_000, "<a b='" * 20_000):
+        html_text.main_text(page)
+    assert time.monotonic() - started < 20
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     for result in (lines.drop_shared_lines(none), repetition.repetition_quality(none), near_duplicates.near_duplicate_groups(none),

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,12 +29,16 @@ from pyspark.sql import functions as F
 
 SCHEMA = "page_id long, url string, text string"
 
-#: Comments, elements whose content isn't markup, and tags with their attributes.
+_RAW = "script|style|template|noscript|textarea|svg|title|select|iframe"
+#: Comments, elements whose content isn't markup, and tags with their attributes. A quote
+#: begins a value only right behind its "=".
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|title|select|iframe)\b(?:[^>]*/>|.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<(?:/?[a-z][^<>]*)?\Z",
+    rf"<!--.*?(?:-->|(?P<comment>\Z))|<(?P<raw>{_RAW})\b(?:[^>]*/>|.*?(?:</(?P=raw)\s*>|(?P<open>\Z)))"
+    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9-]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>",
     re.I | re.S,
 )
+#: What opens behind the last ">" and so never ends.
+_UNENDED = re.compile(rf"<(?:!--|(?:{_RAW})\b).*|<(?:/?[a-z][^<]*)?\Z", re.I | re.S)
 _INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split()
 )
@@ -53,6 +57,8 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)",
 
 #: Costs in the cut.
 _ASIDE_COST, _MAIN_COST, _LINK_COST, _LENGTH_COST, _TIE = 12.0, 4.0, 4.0, 3.0, 1.0
+#: Less than this is no capacity.
+_NOTHING = 1e-9
 #: Characters from which a block is as likely as can be to belong to an article.
 _LONG_BLOCK = 120
 #: Share of the text that has to stand outside an element for its name to count in full.
@@ -60,82 +66,101 @@ _OUTSIDE = 0.25
 
 
 class Block:
-    """Text between two block elements, with the path of elements around it."""
+    """Text between two block elements.
 
-    __slots__ = ("parts", "linked", "path", "aside", "main")
+    ``depth`` counts the elements around it, ``shared`` those that are also around the block
+    before; ``parent`` is the element around its own. ``aside`` is the innermost element
+    around it that is named as set aside, 0 without one."""
 
-    def __init__(self, path: tuple[int, ...], aside: tuple[int, ...], main: bool):
+    __slots__ = ("parts", "linked", "depth", "shared", "parent", "aside", "main")
+
+    def __init__(self, depth: int, shared: int, parent: int, aside: int, main: bool):
         self.parts: list[str] = []
         self.linked = 0
-        self.path, self.aside, self.main = path, aside, main
+        self.depth, self.shared, self.parent, self.aside, self.main = depth, shared, parent, aside, main
 
 
-def blocks_of(page: str) -> list[tuple[str, Block]]:
-    """The page's non-empty blocks in order, with white space already settled."""
-    # Open elements: name, number, those up to it that are named as set aside, whether one holds the article.
-    stack: list[tuple[str, int, tuple[int, ...], bool]] = [("", 0, (), False)]
-    blocks, links, at, number = [Block((0,), (), False)], 0, 0, 0
-    for tag in _MARKUP.finditer(page):
+def blocks_of(page: str) -> tuple[list[tuple[str, Block]], dict[int, int]]:
+    """The page's non-empty blocks in order, with white space already settled, and for each
+    element named as set aside the next such element around it."""
+    # Open elements: name, number, the innermost one named as set aside, whether one holds the article.
+    stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
+    opened: Counter[str] = Counter()
+    blocks, asides, links, at, number = [Block(1, 0, -1, 0, False)], {0: -1}, 0, 0, 0
+    ended = page.rfind(">") + 1
+    for tag in _MARKUP.finditer(page, 0, ended):
         if tag.start() > at:
             text = page[at : tag.start()]
             blocks[-1].parts.append(text)
             if links:
                 blocks[-1].linked += len(text)
         at = tag.end()
-        name = tag[3]
-        if name is None:
+        if tag["comment"] is not None or tag["open"] is not None:
+            at = ended = len(page)
+            break
+        if tag["name"] is None:
             continue
-        name = name.lower()
+        name = tag["name"].lower()
         if name == "a":
-            links = 0 if tag[2] else 1
+            links = 0 if tag["end"] else 1
         if name in _INLINE:
             continue
         if name == "br":
             blocks[-1].parts.append(" ")
             continue
-        links = 0
-        if tag[2]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
+        links, shared = 0, len(stack)
+        if tag["end"]:
+            while opened[name]:
+                closed = stack.pop()[0]
+                opened[closed] -= 1
+                if closed == name:
                     break
-        elif name not in _VOID and not tag[4].endswith("/"):
+            shared = len(stack)
+        elif name not in _VOID and not tag["attributes"].endswith("/"):
             if name in ("p", "li") and stack[-1][0] == name:
-                stack.pop()  # these end where the next begins
+                opened[stack.pop()[0]] -= 1  # these end where the next begins
+                shared = len(stack)
             number += 1
             _, _, aside, main = stack[-1]
-            named = " ".join(_NAMED.findall(tag[4])) if tag[4] else ""
+            named = " ".join(_NAMED.findall(tag["attributes"])) if tag["attributes"] else ""
             if name not in _PAGE and ((name in _ASIDE and not (name == "header" and main)) or (named and _ASIDE_NAME.search(named))):
-                aside = (*aside, number)
+                asides[number] = aside
+                aside = number
             stack.append((name, number, aside, main or name in _MAIN))
-        blocks.append(Block(tuple(s[1] for s in stack), stack[-1][2], stack[-1][3]))
-    blocks[-1].parts.append(page[at:])
-    spelled = ((" ".join(html.unescape("".join(b.parts)).split()), b) for b in blocks if b.parts)
-    return [(text, block) for text, block in spelled if text]
+            opened[name] += 1
+        parent = stack[-2][1] if len(stack) > 1 else -1
+        blocks.append(Block(len(stack), shared, parent, stack[-1][2], stack[-1][3]))
+    blocks[-1].parts.append(_UNENDED.sub("", page[at:]))
+    filled, shared = [], len(stack) + number
+    for block in blocks:
+        shared = min(shared, block.shared)
+        text = " ".join(html.unescape("".join(block.parts)).split())
+        if text:
+            block.shared, shared = shared, block.depth
+            filled.append((text, block))
+    return filled, asides
 
 
-def aside_strengths(blocks: list[tuple[str, Block]]) -> dict[tuple[int, ...], float]:
+def aside_strengths(blocks: list[tuple[str, Block]], asides: dict[int, int]) -> dict[int, float]:
     """How much the names of the elements around a block tell, from 0 to 1, by ``Block.aside``.
 
     An element is compared with the text outside it that no other such element holds. It
     loses strength where little of that is left, if it has most of the text around it.
     """
-    held: dict[tuple[int, ...], float] = {(): 0.0}  # unlinked text, long blocks above all
-    own: dict[tuple[int, ...], float] = {}
+    own = dict.fromkeys(asides, 0.0)  # unlinked text, long blocks above all
     for text, block in blocks:
-        weight = max(0, len(text) - block.linked) * min(1.0, max(0.25, len(text) / _LONG_BLOCK))
-        own[block.aside] = own.get(block.aside, 0.0) + weight
-        for depth in range(len(block.aside) + 1):
-            around = block.aside[:depth]
-            held[around] = held.get(around, 0.0) + weight
-    strengths, outside = {(): 0.0}, {(): 0.0}
-    for path in sorted(held, key=len)[1:]:
-        around = path[:-1]
-        outside[path] = outside[around] + own.get(around, 0.0)
+        own[block.aside] += max(0, len(text) - block.linked) * min(1.0, max(0.25, len(text) / _LONG_BLOCK))
+    held = dict(own)
+    for element in sorted(asides, reverse=True)[:-1]:  # inner elements have higher numbers
+        held[asides[element]] += held[element]
+    strengths, outside = {0: 0.0}, {0: 0.0}
+    for element in sorted(asides)[1:]:
+        around = asides[element]
+        outside[element] = outside[around] + own[around]
         strength = 1.0
-        if 2 * held[path] > held[around]:
-            strength = min(1.0, outside[path] / (outside[path] + held[path]) / _OUTSIDE)
-        strengths[path] = max(strengths[around], strength)
+        if 2 * held[element] > held[around]:
+            strength = min(1.0, outside[element] / (outside[element] + held[element]) / _OUTSIDE)
+        strengths[element] = max(strengths[around], strength)
     return strengths
 
 
@@ -147,56 +172,77 @@ def terminal_costs(text: str, block: Block, aside: float) -> tuple[float, float]
 
 
 def minimum_cut(costs: list[tuple[float, float]], ties: list[tuple[int, int, float]]) -> list[bool]:
-    """Which nodes stay on the source's side of the minimum cut, by augmenting shortest paths.
+    """Which nodes stay on the source's side of the minimum cut.
 
     What flows through a node alone is settled first; then it has capacity left to one
     terminal only, and flow runs along ties from nodes of one kind to nodes of the other.
+    Each round finds how far every node is from a source and fills all shortest ways at once.
     """
     spare = [a - b for a, b in costs]  # above 0: from the source, below: to the sink
-    edges: list[dict[int, float]] = [{} for _ in costs]
+    arcs: list[list[int]] = [[] for _ in costs]  # arc k runs back along k ^ 1
+    to, room = [], []
     for i, j, capacity in ties:
-        edges[i][j] = edges[i].get(j, 0.0) + capacity
-        edges[j][i] = edges[j].get(i, 0.0) + capacity
+        arcs[i].append(len(to))
+        arcs[j].append(len(to) + 1)
+        to += (j, i)
+        room += (capacity, capacity)
     while True:
-        came = {i: -1 for i, x in enumerate(spare) if x > 1e-9}
-        queue, end = deque(came), -1
-        while queue:
-            i = queue.popleft()
-            if spare[i] < -1e-9:
-                end = i
-                break
-            for j, capacity in edges[i].items():
-                if capacity > 1e-9 and j not in came:
-                    came[j] = i
-                    queue.append(j)
-        if end < 0:
-            return [i in came for i in range(len(costs))]
-        way, flow = [end], -spare[end]
-        while came[way[-1]] >= 0:
-            flow = min(flow, edges[came[way[-1]]][way[-1]])
-            way.append(came[way[-1]])
-        flow = min(flow, spare[way[-1]])
-        spare[end] += flow
-        spare[way[-1]] -= flow
-        for j, i in zip(way, way[1:]):
-            edges[i][j] -= flow
-            edges[j][i] += flow
+        queue = [i for i, x in enumerate(spare) if x > _NOTHING]
+        level = [-1] * len(costs)
+        for i in queue:
+            level[i] = 0
+        sources, ends = len(queue), False
+        for i in queue:
+            ends = ends or spare[i] < -_NOTHING
+            for k in arcs[i]:
+                if room[k] > _NOTHING and level[to[k]] < 0:
+                    level[to[k]] = level[i] + 1
+                    queue.append(to[k])
+        if not ends:
+            return [x >= 0 for x in level]
+        untried = [iter(a) for a in arcs]
+        for source in queue[:sources]:
+            _fill(source, spare, to, room, level, untried)
+
+
+def _fill(source: int, spare: list[float], to: list[int], room: list[float], level: list[int], untried: list) -> None:
+    """Send what the source has along ways on which every step leads one level further."""
+    way: list[int] = []
+    at = source
+    while spare[source] > _NOTHING:
+        if spare[at] < -_NOTHING:
+            flow = min(spare[source], -spare[at], *(room[k] for k in way))
+            spare[source] -= flow
+            spare[at] += flow
+            for k in way:
+                room[k] -= flow
+                room[k ^ 1] += flow
+            full = next((n for n, k in enumerate(way) if room[k] <= _NOTHING), None)
+            if full is not None:  # go on from where the way is blocked now
+                at = to[way[full] ^ 1]
+                del way[full:]
+                continue
+        step = next((k for k in untried[at] if room[k] > _NOTHING and level[to[k]] == level[at] + 1), None)
+        if step is not None:
+            way.append(step)
+            at = to[step]
+        elif way:
+            at = to[way.pop() ^ 1]
+        else:
+            return
 
 
 def main_text(page: str | None) -> str:
     """The blocks of a page that the cut calls content, joined by blanks."""
-    blocks = blocks_of(page or "")
+    blocks, asides = blocks_of(page or "")
     ties, last = [], {}
     for i, (_, block) in enumerate(blocks):
         if i:
-            before = blocks[i - 1][1].path
-            common = next((d for d, (a, b) in enumerate(zip(block.path, before)) if a != b), min(len(block.path), len(before)))
-            ties.append((i - 1, i, _TIE / (1 + len(block.path) + len(before) - 2 * common)))
-        parent = block.path[-2:-1]
-        if parent in last:
-            ties.append((last[parent], i, _TIE))
-        last[parent] = i
-    strengths = aside_strengths(blocks)
+            ties.append((i - 1, i, _TIE / (1 + block.depth + blocks[i - 1][1].depth - 2 * block.shared)))
+        if block.parent in last:
+            ties.append((last[block.parent], i, _TIE))
+        last[block.parent] = i
+    strengths = aside_strengths(blocks, asides)
     content = minimum_cut([terminal_costs(text, block, strengths[block.aside]) for text, block in blocks], ties)
     return " ".join(text for (text, _), kept in zip(blocks, content) if kept)
 
