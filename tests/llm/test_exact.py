@@ -233,7 +233,8 @@ def test_cut_equals_trying_every_labelling():
 
 def test_odd_markup_keeps_its_text_and_takes_little_time():
     # Made-up pages: an apostrophe in a bare value, tags that never end, very many and very deep blocks.
-    assert html_text.main_text("<p title=it's>First part.</p><p>I don't know.</p>") == "First part. I don't know."
+    first, second = ("The tide comes in twice a day along this coast, " * 3 + end for end in ("as it always has.", "and I don't know why."))
+    assert html_text.main_text(f"<p title=it's>{first}</p><p>{second}</p>") == f"{first} {second}"
     started = time.monotonic()
     assert len(html_text.main_text("i <n " * 16_000)) > 70_000
     for page in ("<div class=menu>Home</div><p>Some words of a paragraph.</p>" * 10_000, "<div>deep" * 20_000, "<nav>x" * 20_000, "<a b='" * 20_000):
