@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.jobs import integrity as ji
 from tillflow.jobs import reports as jr
-from tillflow.operators.constraints import _present
+from tillflow.operators.constraints import flag_present
 from tillflow.operators.intake import flag_known
 
 
@@ -63,7 +63,7 @@ def test_a_very_common_or_null_value_is_split_when_looked_up(spark):
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
-        for flagged in (flag_known(rows, "k", known, "k", False, "found"), _present(rows, "k", known, "k", "found")):
+        for flagged in (flag_known(rows, "k", known, "k", False, "found"), flag_present(rows, "k", known, "k", "found")):
             flagged.tail(1)
             assert "skew=true" in flagged._jdf.queryExecution().executedPlan().toString()
     finally:
