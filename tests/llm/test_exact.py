@@ -218,6 +218,17 @@ def test_main_text_inside_page_wide_elements():
         assert html_text.main_text(page) == expected
 
 
+def test_repeated_and_equal_vectors(spark):
+    rng = np.random.default_rng(6)
+    near, far = rng.normal(size=24), rng.normal(size=(40, 24)) / 50
+    rows = [(100, (near * 2).tolist())] + [(i, near.tolist()) for i in range(1, 19)] + [(50, (near * 1.5).tolist())] * 30
+    rows += [(200 + i, v.tolist()) for i, v in enumerate(far)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(vectors, F.col("vec_id") == 100).orderBy("rank").collect()
+    assert [r.vec_id for r in got[:19]] == [50, *range(1, 19)] and len(got) == 20
+    assert len({r.score for r in got[1:19]}) == 1
+
+
 def test_cut_equals_trying_every_labelling():
     rng = np.random.default_rng(3)
     for _ in range(150):

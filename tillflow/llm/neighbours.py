@@ -35,6 +35,8 @@ CANDIDATES = 8000
 BLOCK_VECTORS = 8192
 LOT_QUERIES = 2048
 _BITS = 64
+#: More than the order of a sum can change in it, relative to the largest.
+_ROUNDING = 1e-9
 
 
 def usable(vector: str = "embedding") -> Column:
@@ -99,7 +101,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     same = Window.partitionBy("embedding").orderBy("vec_id")
     counts = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("q")).first()
     blocks, lots = max(1, ceil(counts.n / BLOCK_VECTORS)), max(1, ceil(counts.q / LOT_QUERIES))
-    kept = stored(rows.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1).drop("place", "asks"))
+    distinct = rows.repartition("embedding").dropDuplicates(["vec_id", "embedding"])  # one shuffle serves the window, too
+    kept = stored(distinct.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1).drop("place", "asks"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     data = kept.withColumn("block", deal(blocks)).withColumn("lot", every(lots))
@@ -113,9 +116,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
             for query, vector, met in zip(wanted, asking, Forest(matrix).candidates(asking, CANDIDATES)):
                 met = met[ids[met] != query]
                 score = matrix[met] @ vector
-                if len(met) > k:  # only those that reach the k-th best, ties included
-                    best = score >= np.partition(score, -k)[-k]
-                    met, score = met[best], score[best]
+                if len(met) > k:  # only those that may reach the k-th best, ties included
+                    met = met[score >= np.partition(score, -k)[-k] - _ROUNDING * np.abs(score).max()]
+                # Summed row by row, equal vectors have equal scores wherever they stand.
+                score = (matrix[met] * vector).sum(axis=1)
                 best = np.lexsort((ids[met], -score))[:k]
                 for column, values in zip(out, (np.full(len(best), query), ids[met[best]], score[best])):
                     column.append(values)
