@@ -13,7 +13,8 @@ more coordinate that brings it to the length of the longest (0 for queries).
 Defined results: vectors that are null or zero, or hold null or non-finite components, are
 neither queries nor candidates; vectors of another length than most are compared only with
 their own kind; equal vectors tie and the smaller id wins; a query without candidates has
-no rows; rows that repeat an id are candidates each, but never for a query of that id.
+no rows; exact repeats of a row count once, while rows that give an id another vector are
+candidates each, but never for a query of that id.
 """
 
 from __future__ import annotations
