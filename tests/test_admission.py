@@ -174,3 +174,13 @@ def test_long_chains_of_dependent_requests(spark):
         expected[seq] = need <= left
         left -= need if expected[seq] else 0
     assert got == expected | {1000 + i: i % 2 == 0 for i in range(12)}
+
+
+def test_very_large_stock_is_not_oversold(spark):
+    store = store_of(spark, [("C0001", "Budi", "1", "Men", "x")], [("E0001", "Rina", "Kasir", "1", "x")],
+                     [("P0001", "Beras", "Umum", 1, 3 * 10**12)])
+    rows = [(i, f"T000{i}", "C0001", "E0001", "Cash", "P0001", str(2 * 10**12), DAY1) for i in (1, 2)]
+    result = co.checkout(checkout_rows(spark, rows), store.products, store.customers, store.employees,
+                         store.txn_headers.select("transaction_id"), now=DAY1, id_length=5)
+    assert {r.seq: r.code for r in result.outcomes.collect()} == {1: None, 2: "INSUFFICIENT_STOCK"}
+    assert [r.stock for r in result.products.collect()] == [10**12]
