@@ -174,6 +174,15 @@ def test_language_model_keeps_every_history_apart(spark):
     assert found[1000].score - found[1001].score > 50 * math.log10(scoring.CLASSES)
 
 
+def test_one_language_model_scores_all_texts(spark):
+    # Made-up texts of the words a and b; all short texts together have nearly the whole probability.
+    rng = np.random.default_rng(6)
+    rows = [(i, " ".join(rng.choice(["a", "b"], rng.geometric(0.6) - 1))) for i in range(3000)]
+    rows += [(3000 + 2**n + i, " ".join("ab"[i >> k & 1] for k in range(n))) for n in range(7) for i in range(2**n)]
+    scored = scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 3000)
+    assert 0.95 < scored.where("doc_id >= 3000").agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0] < 1
+
+
 def test_neighbours_of_odd_vectors(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(300)]

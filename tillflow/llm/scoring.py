@@ -9,10 +9,12 @@ the gradient over their texts, which is summed by slices of the table. Inside a
 in the plain base model, tokens follow their counts in all learning texts.
 
 That table has a fixed size, so its prediction is only the start for what each history tells
-by itself. Every distinct pair and triple of tokens has a count of its own, as many as the
-texts hold, and none shares its place with others. The token's probability is drawn from the
-first prediction towards its share after the previous token, and from there towards its share
-after the previous two, the further the more often that history was seen.
+by itself. Every distinct pair and triple of tokens has a count, as many as the texts hold; a
+few in ten thousand share theirs with another, at every size. The token's probability is drawn
+from the first prediction towards its share after the previous token, and from there towards its
+share after the previous two, the further the more often that history was seen. One model scores
+all texts, so the probabilities of all texts together sum to 1, and texts that it learned from
+are likelier than others.
 
 Counts are looked up block by block (see :mod:`tillflow.llm.blocks`), so no task holds the
 vocabulary and a very common word costs no more than any other.
@@ -30,6 +32,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,11 +87,21 @@ def ngrams(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pair, packed.salted(pair * _ODD[1] + earlier(hashes, first, 2), 3)
 
 
-def short_keys(keys: np.ndarray) -> np.ndarray:
-    """Five bytes of each key, leaving out those that choose its shard: as a shard's size
-    doesn't grow with the corpus, they tell its keys apart at every size."""
-    kept = keys & np.uint64(0xFFFFF) | keys >> np.uint64(44) << np.uint64(20)
-    return kept.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+def places(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Where each n-gram is counted: its shard, and below that 32 bits of its own. A shard's
+    size doesn't grow with the corpus, so they tell its n-grams apart equally well at every size."""
+    low = np.uint64(32)
+    return (keys >> low) % np.uint64(shards) << low | keys & np.uint64(0xFFFFFFFF)
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed with their like bytes side by side."""
+    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unsqueezed(data: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
 
 
 def history_features(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
@@ -183,7 +196,7 @@ def train(docs: DataFrame, learning: Column, model: ClassModel) -> ClassModel:
 def _send_counts(shards: int):
     def send(table: pa.Table) -> pa.Table:
         learned = table["learns"].to_numpy()
-        keys, counts, groups, grams, learns = [], [], [], [], []
+        keys, counts, groups, grams = [], [], [], []
         for chunk in packed.chunks(table["text"]):
             hashes, group, first = tokens(chunk)
             weight = np.repeat(learned[chunk.first : chunk.last], np.diff(first))
@@ -191,30 +204,39 @@ def _send_counts(shards: int):
             keys.append(distinct)
             counts.append(np.bincount(which, weights=weight, minlength=len(distinct)))
             groups.append(group[where])
-            for kind in ngrams(hashes, first):
-                grams.append(kind)
-                learns.append(weight)
+            grams += [places(kind, shards) << np.uint64(1) | weight for kind in ngrams(hashes, first)]
         distinct, where, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         total = np.bincount(which, weights=np.concatenate(counts)).astype(np.int64)
         block = table["block"][0].as_py()
         words = blocks.pieces(block, shards, distinct, total, np.concatenate(groups)[where].astype(np.uint8))
-        grams, learns = np.concatenate(grams), np.concatenate(learns)
-        asked, seen = np.unique(grams), np.unique(grams[learns], return_counts=True)
-        total = np.zeros(len(asked), dtype=np.uint32)
-        total[np.searchsorted(asked, seen[0])] = seen[1]
-        return pa.concat_tables([words, blocks.pieces(block, shards, asked, total, sent=short_keys(asked), first_shard=shards)])
+        return pa.concat_tables([words, _ngram_counts(block, shards, np.concatenate(grams))])
 
     return send
 
 
+def _ngram_counts(block: int, shards: int, grams: np.ndarray) -> pa.Table:
+    """One message per shard with the block's n-grams in order, as the steps between them, and
+    how often each is learned. The lowest bit of ``grams`` tells whether that place is."""
+    grams.sort()
+    place = grams >> np.uint64(1)
+    starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    counts = np.add.reduceat(grams & np.uint64(1), starts)
+    place = place[starts]
+    shard = place >> np.uint64(32)
+    cuts = np.append(np.flatnonzero(np.append(True, shard[1:] != shard[:-1])), len(shard))
+    steps = np.diff(place, prepend=np.uint64(0))
+    steps[cuts[:-1]] = place[cuts[:-1]] & np.uint64(0xFFFFFFFF)
+    spans = list(zip(cuts[:-1], cuts[1:]))
+    return blocks.message([block] * len(spans), shard[cuts[:-1]].astype(np.int64) + shards, [squeezed(steps[a:b]) for a, b in spans],
+                          [squeezed(counts[a:b]) for a, b in spans], [None] * len(spans))
+
+
 def _count_ngrams(table: pa.Table) -> pa.Table:
     """A shard's reply to each block."""
-    asked = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 5) for x in table["keys"]]
-    keys = np.zeros((sum(map(len, asked)), 8), dtype=np.uint8)
-    keys[:, :5] = np.concatenate(asked)
-    _, which = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-    counts = np.bincount(which, weights=np.concatenate(blocks.arrays(table["first"], np.uint32))).astype(np.uint32)
-    replies = [part.tobytes() for part in np.split(counts[which], np.cumsum([len(a) for a in asked])[:-1])]
+    asked = [np.cumsum(unsqueezed(steps), dtype=np.uint32) for steps in table["keys"]]
+    _, which = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.bincount(which, weights=np.concatenate([unsqueezed(part) for part in table["first"]])).astype(np.uint32)
+    replies = [squeezed(part) for part in np.split(counts[which], np.cumsum([len(a) for a in asked])[:-1])]
     none = [None] * len(replies)
     return blocks.message(table["block"].to_pylist(), table["shard"], none, replies, none)
 
@@ -265,20 +287,17 @@ class Totals:
         return Totals(int(n), int(v), by_class[0], by_class[1], common[0].view(np.uint64).copy())
 
 
-def with_histories(
-    prior: np.ndarray, count: np.ndarray, pairs: np.ndarray, triples: np.ndarray, first: np.ndarray, own: np.ndarray
-) -> np.ndarray:
+def with_histories(prior: np.ndarray, count: np.ndarray, pairs: np.ndarray, triples: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Probability of every token after the one before it, then after the two before it.
 
     ``prior`` is its probability so far; ``count``, ``pairs`` and ``triples`` tell how often it
-    was learned alone and with these histories. A text that was learned from (``own`` is 1)
-    doesn't count the very place that is scored, so that it compares with other texts.
+    was learned alone and with these histories.
     """
     start = first[:-1]
     for seen, history, strength in ((pairs, count, PAIR_PRIOR), (triples, pairs, TRIPLE_PRIOR)):
         before = np.append(0, history[:-1])
         before[start] = count[first[1:] - 1]  # a text's start is as frequent as its end
-        prior = (seen - own + strength * prior) / (before - own + strength)
+        prior = (seen + strength * prior) / (before + strength)
     return prior
 
 
@@ -298,15 +317,17 @@ def score_texts(docs: DataFrame, learning: Column) -> DataFrame:
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         totals, model = shared.value
-        chunks = [(*tokens(chunk), chunk) for chunk in packed.chunks(table["text"])]
+        chunks = [tokens(chunk) for chunk in packed.chunks(table["text"])]
         keys = np.unique(np.concatenate([hashes for hashes, *_ in chunks]))
         of_tokens = pc.less(replies["shard"], shards)
         by_key = blocks.in_key_order(keys, shards, replies.filter(of_tokens), np.int64)
-        grams, which = np.unique(np.concatenate([kind for hashes, _, first, _ in chunks for kind in ngrams(hashes, first)]), return_inverse=True)
-        by_gram = blocks.in_key_order(grams, shards, replies.filter(pc.invert(of_tokens)), np.uint32)[which]
-        learned, at = table["learns"].to_numpy(), 0
+        grams = [places(kind, shards) for hashes, _, first in chunks for kind in ngrams(hashes, first)]
+        _, which = np.unique(np.concatenate(grams), return_inverse=True)
+        of_ngrams = replies.filter(pc.invert(of_tokens)).sort_by("shard")["first"]
+        by_gram = np.concatenate([unsqueezed(part) for part in of_ngrams])[which]
+        at = 0
         out = {name: [] for name in ("n_tokens", "n_known", "base_score", "score")}
-        for hashes, group, first, chunk in chunks:
+        for hashes, group, first in chunks:
             count = by_key[np.searchsorted(keys, hashes)]
             kind = model.classes(hashes, group)
             logits, total = model.logits(history_features(hashes, first))
@@ -315,8 +336,7 @@ def score_texts(docs: DataFrame, learning: Column) -> DataFrame:
             base = (count + SMOOTHING) / (totals.tokens + SMOOTHING * (totals.distinct + 1))
             pairs, triples = by_gram[at : at + 2 * len(hashes)].astype(np.int64).reshape(2, -1)
             at += 2 * len(hashes)
-            own = np.repeat(learned[chunk.first : chunk.last], np.diff(first)).astype(np.int64)
-            refined = with_histories(np.exp(chosen) * within, count, pairs, triples, first, own)
+            refined = with_histories(np.exp(chosen) * within, count, pairs, triples, first)
             out["n_tokens"].append(np.diff(first))
             for name, values in (("n_known", (count > 0).astype(np.int64)), ("base_score", np.log10(base)),
                                  ("score", np.log10(refined))):
