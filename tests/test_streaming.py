@@ -8,13 +8,14 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from tests.test_plans import plan
 from tillflow import schema as S
 from tillflow.jobs.checkout import apply_checkout_log
 from tillflow.jobs.common import open_store
 from tillflow.operators import intake
 from tillflow.sources.store import read_log
 from tillflow.streaming import jobs as sj
-from tillflow.streaming.batches import BatchLog
+from tillflow.streaming.batches import BatchLog, decided_before, without_applied
 
 
 def _split_log(src_root: str, name: str, parts: int, dest_root: str, upto: int | None = None) -> None:
@@ -130,3 +131,17 @@ def test_a_job_started_again_with_its_folder_goes_on(spark, data_dir, tmp_path):
     batches = sorted(p.name for p in tmp_path.rglob("batch=*"))
     assert batches and sorted(streaming.stream_restock(spark, root, folder).collect()) == first
     assert sorted(p.name for p in tmp_path.rglob("batch=*")) == batches
+
+
+def test_history_is_read_only_where_a_batch_can_match(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path / "log"))
+    for batch in range(3):
+        log.commit(batch, {"outcomes": spark.range(batch * 100, batch * 100 + 100).toDF("seq")})
+    schema = spark.range(1).toDF("seq").schema
+    requests = spark.createDataFrame([(150,), (150,), (199,), (None,)], "seq long")
+    found = decided_before(requests, log, schema)
+    assert sorted(r.seq for r in found.collect()) == [150, 199]
+    assert "GreaterThanOrEqual(seq,150), LessThanOrEqual(seq,199)" in plan(found)
+    assert [r.seq for r in without_applied(requests, log, schema).collect()] == [None]
+    unnumbered = requests.where("seq is null")
+    assert without_applied(unnumbered, log, schema).count() == 1

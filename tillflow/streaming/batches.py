@@ -108,13 +108,19 @@ def log_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
 def without_applied(requests: DataFrame, log: BatchLog, schema: T.StructType) -> DataFrame:
     """``requests`` minus those whose ``seq`` an earlier batch already decided.
 
-    The history of decided ``seq`` values grows with every batch, so it is
-    first cut down to the values this batch holds (a semi join whose small
-    side adaptive execution can broadcast) and never shuffled whole.
+    The history of decided ``seq`` values grows with every batch. Its scan only takes
+    values between the batch's lowest and highest, so Parquet statistics skip what
+    earlier batches decided as long as the log comes roughly in order. A semi join, whose
+    small side adaptive execution can broadcast, cuts the rest down before any shuffle.
     """
-    batch = requests.select("seq").distinct()
-    seen = log.read_all("outcomes", schema).select("seq").join(batch, "seq", "left_semi")
-    return requests.join(seen, "seq", "left_anti")
+    return requests.join(decided_before(requests, log, schema), "seq", "left_anti")
+
+
+def decided_before(requests: DataFrame, log: BatchLog, schema: T.StructType) -> DataFrame:
+    """The ``seq`` values of ``requests`` that an earlier batch decided."""
+    span = requests.agg(F.min("seq").alias("low"), F.max("seq").alias("high")).first()
+    history = log.read_all("outcomes", schema).select("seq").where(F.col("seq").between(span.low, span.high))
+    return history.join(requests.select("seq").distinct(), "seq", "left_semi")
 
 
 def sum_into(previous: DataFrame | None, batch: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
