@@ -176,6 +176,30 @@ def test_long_chains_of_dependent_requests(spark):
     assert got == expected | {1000 + i: i % 2 == 0 for i in range(12)}
 
 
+def test_slices_join_as_requests_are_settled(spark):
+    """Baskets of scarce products over 40 slices: what stays open moves into fewer slices, so
+    that a few rounds settle everything."""
+    from tillflow.operators.admission import admit
+
+    rnd = random.Random(3)
+    stock = {f"P{i}": rnd.randint(20, 200) for i in range(60)}
+    claims = []
+    for seq in range(2000):
+        for key in rnd.sample(sorted(stock), 2):
+            n = rnd.randint(1, 4)
+            claims.append((seq, "stock", key, stock[key], n, n))
+    frame = spark.createDataFrame(claims, "seq long, kind string, key string, capacity long, need long, use long")
+    decided = admit(frame.select("seq").distinct(), frame, slice_claims=100, max_rounds=10)
+    got = {r.seq: r.accepted for r in decided.collect()}
+    expected = {}
+    for seq in range(2000):
+        basket = claims[2 * seq:2 * seq + 2]
+        expected[seq] = all(need <= stock[key] for _, _, key, _, need, _ in basket)
+        for _, _, key, _, _, use in basket:
+            stock[key] -= use if expected[seq] else 0
+    assert got == expected
+
+
 def test_very_large_stock_is_not_oversold(spark):
     store = store_of(spark, [("C0001", "Budi", "1", "Men", "x")], [("E0001", "Rina", "Kasir", "1", "x")],
                      [("P0001", "Beras", "Umum", 1, 3 * 10**12)])
