@@ -35,6 +35,12 @@ class RoundTripMismatch(AssertionError):
     """A table read back from a saved store differs from what was saved."""
 
 
+def _same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether both hold the same rows equally often; each is shuffled once."""
+    both = one.withColumn("_n", F.lit(1)).unionByName(other.withColumn("_n", F.lit(-1)))
+    return both.groupBy(*one.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty()
+
+
 def store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Save the store under a new root, read it back, and verify each table is the
     same multiset of rows. Returns the row count read back per table.
@@ -48,7 +54,7 @@ def store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     counts = []
     for name, original in store.items():
         copy = back.table(name)
-        if original.exceptAll(copy).take(1) or copy.exceptAll(original).take(1):
+        if not _same_rows(original, copy):
             raise RoundTripMismatch(f"{name} changed on the round trip")
         counts.append((name, copy.count()))
     save_store(empty_store(spark), f"{target}/empty")
