@@ -69,3 +69,22 @@ def test_a_very_common_or_null_value_is_split_when_looked_up(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_rows_are_not_shuffled_to_look_up_keys_that_are_nearly_all_known(spark):
+    """Half of the rows hold one key; the table of known keys is too large to broadcast."""
+    rows = spark.range(0, 100_000, 1, 4).select(
+        F.when(F.col("id") % 2 == 0, "walk-in").when(F.col("id") > 9, F.col("id").cast("string")).alias("k"))
+    known = spark.range(10, 100_000, 1, 4).select(F.col("id").cast("string").alias("k"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+        flagged = flag_present(rows, "k", known, "k", "found")
+        counts = {(r.kind, r.found): r["count"] for r in flagged.groupBy(
+            F.when(F.col("k") == "walk-in", "walk-in").when(F.col("k").isNotNull(), "number").alias("kind"), "found"
+        ).count().collect()}
+        flagged.tail(1)
+        assert "SortMergeJoin" not in flagged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert counts == {("walk-in", False): 50_000, ("number", True): 49_995, (None, False): 5}

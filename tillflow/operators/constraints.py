@@ -196,10 +196,17 @@ FROM txn_details WHERE total_price IS DISTINCT FROM price * quantity
 
 
 def flag_present(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``df[col]`` is among ``keys[key]``. The distinct keys are written
-    out first, so that adaptive execution can split the rows of a very common value."""
-    values = written(keys.select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct(), "known-keys")
-    return df.join(values.withColumn(flag, F.lit(True)), col, "left").fillna(False, [flag])
+    """Add boolean ``flag``: ``df[col]`` is among ``keys[key]``.
+
+    The values of ``df`` are made distinct and looked up first; only those not found, as a rule
+    few, then meet the rows of ``df``. So a large ``df`` need not be shuffled, nor the rows of a
+    very common value sorted in one task. The missing values are written out: next to a plain
+    table, adaptive execution can split the rows of a common value even where many are missing.
+    """
+    named = df.select(col).where(F.col(col).isNotNull()).distinct()
+    missing = written(named.join(keys.select(F.col(key).alias(col)), col, "left_anti"), "missing-keys")
+    flagged = df.join(missing.withColumn("_missing", F.lit(True)), col, "left")
+    return flagged.withColumn(flag, F.col(col).isNotNull() & F.col("_missing").isNull()).drop("_missing")
 
 
 def header_rule_code(id_length: int = S.ID_LENGTH) -> Column:
