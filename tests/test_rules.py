@@ -14,6 +14,7 @@ from tillflow.operators import checkout as co
 from tillflow.operators import constraints as C
 from tillflow.operators import intake
 from tillflow.operators.baskets import basket_items
+from tillflow.session import written
 
 PRODUCTS = [
     ("P0001", "Mie Instan", "Makanan", 3000, 87),
@@ -241,3 +242,19 @@ def test_terms_are_cut_before_lower_casing(spark):
 
     row = spark.createDataFrame([("İstanbul Tea",)], "name string").select(search_terms("name").alias("t")).first()
     assert row.t == ["i̇stanbul", "tea"]
+
+
+def test_what_checkout_keeps_between_steps_leaves_out_the_lists_and_plentiful_products(spark, store, monkeypatch):
+    """Baskets can be long; each product list is read once, into items."""
+    kept = {}
+
+    def spy(frame, name):
+        kept[name] = written(frame, name)
+        return kept[name]
+
+    monkeypatch.setattr(co, "written", spy)
+    out, _ = run(spark, store, [("T1001", "P0001,P0004", "1,10"), ("T1002", "P0004,P0002", "10,1"), ("T1003", "P0004", "5")])
+    assert codes(out) == [None, S.INSUFFICIENT_STOCK, None]
+    assert {"product_ids", "quantities"}.isdisjoint(kept["checked-requests"].columns)
+    claims = kept["contested-stock"].select("seq", "product_id", "use").collect()
+    assert sorted((r.seq, r.product_id, int(r.use)) for r in claims) == [(1, "P0004", 10), (2, "P0004", 10), (3, "P0004", 5)]
