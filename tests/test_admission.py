@@ -12,6 +12,7 @@ import random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import DAY1, checkout_rows, df, store_of
 from tests.sequential import add_customers_model, add_products_model, checkout_model
@@ -19,6 +20,7 @@ from tillflow import schema as S
 from tillflow.jobs import checkout as jc
 from tillflow.jobs import intake as jn
 from tillflow.operators import checkout as co
+from tillflow.operators.admission import admit
 
 
 def _rows(con, sql):
@@ -208,3 +210,26 @@ def test_very_large_stock_is_not_oversold(spark):
                          store.txn_headers.select("transaction_id"), now=DAY1, id_length=5)
     assert {r.seq: r.code for r in result.outcomes.collect()} == {1: None, 2: "INSUFFICIENT_STOCK"}
     assert [r.stock for r in result.products.collect()] == [10**12]
+
+
+def test_neighbouring_large_seq_values_are_requests_of_their_own(spark):
+    start = 1_764_547_207_220_439_000  # neighbours up here are equal as floating-point numbers
+    claims = spark.createDataFrame([(start + i, "stock", "P1", 2, 1, 1) for i in range(6)],
+                                   "seq long, kind string, key string, capacity long, need long, use long")
+    got = {r.seq - start: r.accepted for r in admit(claims.select("seq"), claims).collect()}
+    assert got == {0: True, 1: True, 2: False, 3: False, 4: False, 5: False}
+
+
+def test_claims_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(use):
+        seen.add(1)
+        return use
+
+    requests = spark.range(20).select(F.col("id").alias("seq"))
+    claims = requests.select("seq", F.lit("stock").alias("kind"), F.lit("P1").alias("key"), F.lit(5).cast("long").alias("capacity"),
+                             F.lit(1).cast("long").alias("need"), counted(F.lit(1).cast("long")).alias("use"))
+    assert admit(requests, claims).where("accepted").count() == 5
+    assert seen.value == 20
