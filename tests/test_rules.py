@@ -258,3 +258,15 @@ def test_what_checkout_keeps_between_steps_leaves_out_the_lists_and_plentiful_pr
     assert {"product_ids", "quantities"}.isdisjoint(kept["checked-requests"].columns)
     claims = kept["contested-stock"].select("seq", "product_id", "use").collect()
     assert sorted((r.seq, r.product_id, int(r.use)) for r in claims) == [(1, "P0004", 10), (2, "P0004", 10), (3, "P0004", 5)]
+
+
+def test_stock_is_counted_from_the_lines_as_written(spark, store, monkeypatch):
+    """The join that makes sale lines runs once for those who need stock as well."""
+    _, result = run(spark, store, [("T1001", "P0001,P0004", "1,10"), ("T1002", "P0004", "6")])
+    kept = []
+    monkeypatch.setattr(co, "written", lambda frame, name: kept.append(name) or written(frame, name))
+    result = result.with_lines()
+    assert kept == ["sale-lines"]
+    assert {len(result.lines.inputFiles()) > 0, set(result.lines.inputFiles()) <= set(result.products.inputFiles())} == {True}
+    assert {r.product_id: r.stock for r in result.products.collect()} == {
+        "P0001": 86, "P0002": 135, "P0004": 5, "P0006": 50, "P0007": 15}
