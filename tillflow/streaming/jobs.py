@@ -100,7 +100,7 @@ def checkout_batch_handler(spark: SparkSession, store: Store, log: BatchLog, *,
         )
         fresh = without_applied(requests, log, CHECKOUT_OUTCOMES)
         result = co.checkout(fresh, products, store.customers, store.employees, used,
-                             now=run_time(), stock_check=stock_check)
+                             now=run_time(), stock_check=stock_check).with_lines()
         # Per day of the request's own date: a request without one counts under a
         # null day (its stored header carries the batch's run time instead).
         accepted = result.outcomes.where(F.col("code").isNull()).select("seq", "total_quantity", "total_payment").join(
