@@ -270,3 +270,24 @@ def test_stock_is_counted_from_the_lines_as_written(spark, store, monkeypatch):
     assert {len(result.lines.inputFiles()) > 0, set(result.lines.inputFiles()) <= set(result.products.inputFiles())} == {True}
     assert {r.product_id: r.stock for r in result.products.collect()} == {
         "P0001": 86, "P0002": 135, "P0004": 5, "P0006": 50, "P0007": 15}
+
+
+def _plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quarantine_compares_only_rows_that_share_a_key(spark):
+    taken, other = ("T0001", "C0001", "E0001", DAY1, 3, 11000, "Cash"), ("T0001", "C0001", "E0001", DAY1, 4, 11000, "Cash")
+    twice = ("T0002", "C0001", "E0001", DAY1, 1, 5000, "Cash")
+    once = ("T0003", "C0001", "E0001", DAY1, 2, 5000, "Cash")
+    nameless = (None, "C0001", "E0001", DAY1, 2, 5000, "Cash")
+    stored = store_of(spark, CUSTOMERS, EMPLOYEES, PRODUCTS, [taken, other, other, twice, twice, once, nameless, nameless])
+    found = C.quarantine_invalid_rows(stored)
+    assert sorted(tuple(r) for r in found.kept["txn_headers"].collect()) == [twice, once]
+    rules = {(r.transaction_id, r.total_quantity): r.failed_rules for r in found.quarantined["txn_headers"].collect()}
+    assert rules == {("T0001", 3): ["DUPLICATE_KEY:transaction_id"], ("T0001", 4): ["DUPLICATE_KEY:transaction_id"],
+                     (None, 2): ["NULL_VALUE:transaction_id"]}
+    counts = {r.table_name: tuple(r)[1:] for r in found.summary.collect()}
+    assert counts["txn_headers"] == (8, 3, 2, 3) and counts["txn_details"] == (0, 0, 0, 0)
+    # Whole rows stay where they are: no shuffle is left in the plan.
+    assert "Exchange hashpartitioning" not in _plan(found.kept["txn_headers"])

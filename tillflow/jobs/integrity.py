@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs.common import RunFolder, open_store
@@ -69,10 +71,9 @@ def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write kept and quarantined rows per table; return the counts."""
     q = C.quarantine_invalid_rows(open_store(spark, root))
     run = RunFolder(spark, "quarantine_invalid_rows")
-    for table in q.kept:
-        run.write(f"kept/{table}", q.kept[table])
-        run.write(f"quarantined/{table}", q.quarantined[table])
-    return run.write("summary", q.summary.repartition(1))
+    kept = {table: run.write(f"kept/{table}", rows) for table, rows in q.kept.items()}
+    aside = {table: run.write(f"quarantined/{table}", rows) for table, rows in q.quarantined.items()}
+    return run.write("summary", replace(q, kept=kept, quarantined=aside).summary.repartition(1))
 
 
 def integrity_audit(spark: SparkSession, root: str) -> DataFrame:

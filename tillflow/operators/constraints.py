@@ -349,24 +349,54 @@ def row_rules(store: Store, table: str) -> list[tuple[str, Column]]:
 
 @dataclass(frozen=True)
 class Quarantine:
+    stored: Store
     kept: dict[str, DataFrame]
     quarantined: dict[str, DataFrame]
-    summary: DataFrame
+
+    @property
+    def summary(self) -> DataFrame:
+        """Per table the rows read, dropped as repeats, kept and set aside. It counts ``kept`` and
+        ``quarantined``: who writes them puts the written tables here first, so no rule runs again."""
+        counts = [
+            rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("table_name"), F.lit(name).alias("name"), "n")
+            for name, tables in (("rows_read", dict(self.stored.items())), ("kept_rows", self.kept),
+                                 ("quarantined_rows", self.quarantined))
+            for table, rows in tables.items()
+        ]
+        per_table = _union(counts).groupBy("table_name").pivot(
+            "name", ["rows_read", "kept_rows", "quarantined_rows"]).agg(F.sum("n"))
+        return per_table.select(
+            "table_name", "rows_read",
+            (F.col("rows_read") - F.col("kept_rows") - F.col("quarantined_rows")).alias("repeats_dropped"),
+            "kept_rows", "quarantined_rows",
+        )
+
+
+def _distinct_rows(df: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of ``df``, with ``_dup``: another of them holds the same non-null ``key``.
+
+    Only rows whose key occurs more than once, as a rule few, are compared and written out. All
+    others are distinct already and stay where they are; of them only the keys are shuffled.
+    """
+    often = df.groupBy(F.col(key).alias("_often")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_often")
+    often = written(often, "repeated-keys")
+    same = df[key].eqNullSafe(often["_often"])
+    rows = df.join(often, same, "left_semi").distinct()
+    shared = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    compared = rows.join(shared, key, "left").withColumn("_dup", F.col("_n").isNotNull()).drop("_n")
+    return df.join(often, same, "left_anti").withColumn("_dup", F.lit(False)).unionByName(
+        written(compared, "repeated-rows"))
 
 
 def quarantine_invalid_rows(store: Store) -> Quarantine:
     """Split each table into rows meeting every constraint and rows set aside with the
     list of rules they fail. Exact repeats collapse first, except in sale lines."""
-    kept, quarantined, counts = {}, {}, []
+    kept, quarantined = {}, {}
     for table, df in store.items():
-        rows_read = df.groupBy().agg(F.count(F.lit(1)).alias("rows_read"))
-        base = df if table == "txn_details" else df.distinct()
-        checks = row_rules(store, table)
+        base, checks = df, row_rules(store, table)
         if table in S.PRIMARY_KEYS:
             key = S.PRIMARY_KEYS[table]
-            repeated = base.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(
-                F.col("_n") > 1).select(key).withColumn("_dup", F.lit(True))
-            base = base.join(repeated, key, "left").fillna(False, ["_dup"])
+            base = _distinct_rows(df, key)
             checks.append((f"{S.DUPLICATE_KEY}:{key}", F.col("_dup")))
         for child, col, parent, pcol in S.FOREIGN_KEYS:
             if child != table:
@@ -374,29 +404,13 @@ def quarantine_invalid_rows(store: Store) -> Quarantine:
             flag = f"_fk_{col}"
             base = flag_present(base, col, store.table(parent), pcol, flag)
             checks.append((f"{S.MISSING_PARENT}:{col}", F.col(col).isNotNull() & ~F.col(flag)))
-        failed = F.filter(
-            F.array(*[F.when(test, F.lit(label)) for label, test in checks]), lambda x: x.isNotNull()
-        )
-        tagged = base.withColumn("failed_rules", failed)
-        cols = df.columns
-        kept[table] = tagged.where(F.size("failed_rules") == 0).select(*cols)
-        quarantined[table] = tagged.where(F.size("failed_rules") > 0).select(*cols, "failed_rules")
-        tally = tagged.groupBy().agg(
-            F.count_if(F.size("failed_rules") == 0).alias("kept_rows"),
-            F.count_if(F.size("failed_rules") > 0).alias("quarantined_rows"),
-        )
-        zero = F.lit(0).cast("long")
-        both = rows_read.select("rows_read", zero.alias("kept_rows"), zero.alias("quarantined_rows")).unionByName(
-            tally.select(zero.alias("rows_read"), "kept_rows", "quarantined_rows")
-        ).groupBy().agg(*[F.sum(c).alias(c) for c in ("rows_read", "kept_rows", "quarantined_rows")])
-        counts.append(
-            both.select(
-                F.lit(table).alias("table_name"), "rows_read",
-                (F.col("rows_read") - F.col("kept_rows") - F.col("quarantined_rows")).alias("repeats_dropped"),
-                "kept_rows", "quarantined_rows",
-            )
-        )
-    return Quarantine(kept, quarantined, _union(counts))
+        fails = F.lit(False)
+        for _, test in checks:
+            fails = fails | test
+        failed = F.array_compact(F.array(*[F.when(test, F.lit(label)) for label, test in checks]))
+        kept[table] = base.where(~fails).select(*df.columns)
+        quarantined[table] = base.where(fails).select(*df.columns, failed.alias("failed_rules"))
+    return Quarantine(store, kept, quarantined)
 
 
 def column_rule_counts(store: Store) -> DataFrame:
