@@ -14,6 +14,7 @@ from tillflow.operators import checkout as co
 from tillflow.operators import constraints as C
 from tillflow.operators import intake
 from tillflow.operators.baskets import basket_items
+from tillflow.plans import analytics
 from tillflow.session import written
 
 PRODUCTS = [
@@ -291,3 +292,11 @@ def test_quarantine_compares_only_rows_that_share_a_key(spark):
     assert counts["txn_headers"] == (8, 3, 2, 3) and counts["txn_details"] == (0, 0, 0, 0)
     # Whole rows stay where they are: no shuffle is left in the plan.
     assert "Exchange hashpartitioning" not in _plan(found.kept["txn_headers"])
+
+
+def test_products_of_a_sale_are_paired_without_a_join(spark):
+    lines = [(sale, product, 100, 1, 100) for sale in ("T1", "T2", "T3") for product in ("B", "A", "C", "A")]
+    lines += [("T4", "A", 100, 1, 100), ("T4", "D", 100, 1, 100)]
+    pairs = analytics.product_pairs(df(spark, lines, S.TXN_DETAILS))
+    assert sorted(tuple(r) for r in pairs.collect()) == [("A", "B", 3), ("A", "C", 3), ("B", "C", 3)]
+    assert "Join" not in _plan(pairs)
