@@ -10,6 +10,7 @@ import pytest
 
 from tests.frames import DAY1, checkout_rows, df, store_of
 from tillflow import schema as S
+from tillflow.jobs.checkout import retry_rejects
 from tillflow.operators import checkout as co
 from tillflow.operators import constraints as C
 from tillflow.operators import intake
@@ -300,3 +301,11 @@ def test_products_of_a_sale_are_paired_without_a_join(spark):
     pairs = analytics.product_pairs(df(spark, lines, S.TXN_DETAILS))
     assert sorted(tuple(r) for r in pairs.collect()) == [("A", "B", 3), ("A", "C", 3), ("B", "C", 3)]
     assert "Join" not in _plan(pairs)
+
+
+def test_retries_read_requests_that_were_written_first(spark, data_dir, monkeypatch):
+    given, apply = [], co.checkout
+    monkeypatch.setattr(co, "checkout", lambda requests, *rest, **named: given.append(requests) or apply(requests, *rest, **named))
+    retry_rejects(spark, f"{data_dir}/sf0.001")
+    # The retried requests are a plain table, not a look-up in the whole log.
+    assert len(given) == 2 and "Join" not in _plan(given[1])
