@@ -309,3 +309,16 @@ def test_retries_read_requests_that_were_written_first(spark, data_dir, monkeypa
     retry_rejects(spark, f"{data_dir}/sf0.001")
     # The retried requests are a plain table, not a look-up in the whole log.
     assert len(given) == 2 and "Join" not in _plan(given[1])
+
+
+def test_only_customers_made_by_a_request_are_looked_up_by_time(spark, store, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(co, "written", lambda frame, job: kept.setdefault(job, written(frame, job)))
+    people = df(spark, [("C0001", None), ("C0002", None), ("C0002", 1), ("C0003", 2)], "cust_id string, available_from long")
+    rows = [(i, f"T700{i}", cust, "E0001", "Cash", "P0001", "1", DAY1)
+            for i, cust in enumerate(("C0001", "C0003", "C0003", "C0002", "C0009"), start=1)]
+    result = co.checkout(checkout_rows(spark, rows), store.products, people, store.employees,
+                         store.txn_headers.select("transaction_id"), now=DAY1, id_length=5)
+    assert {r.seq: r.code for r in result.outcomes.collect()} == {
+        1: None, 2: "CUSTOMER_NOT_FOUND", 3: None, 4: None, 5: "CUSTOMER_NOT_FOUND"}
+    assert [r.cust_id for r in kept["new-customers"].collect()] == ["C0003"]
