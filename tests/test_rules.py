@@ -322,3 +322,11 @@ def test_only_customers_made_by_a_request_are_looked_up_by_time(spark, store, mo
     assert {r.seq: r.code for r in result.outcomes.collect()} == {
         1: None, 2: "CUSTOMER_NOT_FOUND", 3: None, 4: None, 5: "CUSTOMER_NOT_FOUND"}
     assert [r.cust_id for r in kept["new-customers"].collect()] == ["C0003"]
+
+
+def test_positions_of_items_travel_only_with_baskets_turned_away(spark, store, monkeypatch):
+    moved, sums = [], co.exclusive_running_sums
+    monkeypatch.setattr(co, "exclusive_running_sums", lambda moves, *rest: moved.append(moves) or sums(moves, *rest))
+    out, _ = run(spark, store, [("T8001", "P0004,P0004", "8,8"), ("T8002", "P0004", "1")], stock_check="per_line")
+    assert codes(out) == [None, "INSUFFICIENT_STOCK"]
+    assert {r.seq: r["at"] is None for r in moved[0].collect()} == {1: True, 2: False}
